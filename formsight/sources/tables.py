@@ -42,3 +42,14 @@ def conform_forms(raw: DataFrame) -> DataFrame:
 def read_forms(spark: SparkSession, tables_dir: str, name: str = "species_forms") -> DataFrame:
     """Read a stats delivery table and conform it."""
     return conform_forms(read_table(spark, tables_dir, name))
+
+
+def save_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` and return it read back.
+
+    The write refuses an existing folder, so an earlier table is never
+    replaced by accident.  Reading the files back also cuts the lineage: later
+    jobs start from the stored table, not from the plan that built it.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
