@@ -34,6 +34,8 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        # Local files list faster on the driver than through a listing job.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
