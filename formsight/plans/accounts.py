@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsight.operators import accounts as acc
+from formsight.operators.chains import DEFAULT_BUCKET_WIDTH, next_after, resolve_chains
 from formsight.operators.counting import count_where
 from formsight.operators.joins import DEFAULT_HOT_KEY_ROWS, join_unique
 from formsight.session import work_dir
@@ -27,6 +28,8 @@ USERS = "user_accounts"
 ADMINS = "admin_accounts"
 REQUESTS = "account_requests"
 ACCOUNT_TABLES = {"user": USERS, "admin": ADMINS}
+# A time before every request id, for rows that exist before the batch.
+BEFORE_ALL = -(1 << 62)
 
 # One row per request, with the password status, in SQL.
 REQUESTS_SQL = """
@@ -365,3 +368,98 @@ DUPLICATE_USERNAMES_SQL = """
 SELECT username, count(*) AS rows, count(DISTINCT password) AS distinct_passwords
 FROM user_accounts WHERE username IS NOT NULL GROUP BY username HAVING count(*) >= 2
 """
+
+
+# --- requests applied one after another ---------------------------------------------------
+
+def resolve_rename_chains_of(accounts: DataFrame, requests: DataFrame,
+                             hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+                             bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Each stored username's name after every rename, applied in request order.
+
+    A rename moves every account currently named ``username`` to
+    ``new_username``, so names chain (a -> b, then b -> c) and can merge.
+    Each rename points to the next rename on the name it produces; pointer
+    jumping follows these chains, and each stored name starts at the first
+    rename on it.
+    """
+    renames = requests.where(
+        (F.col("action") == "rename") & F.col("username").isNotNull() & F.col("new_username").isNotNull()
+    ).select(F.col("request_id").alias("id"), "username", "new_username")
+    events = renames.select(F.col("id").alias("eid"), F.col("username").alias("key"), F.col("id").alias("t"))
+    steps = next_after(renames.select("id", F.col("new_username").alias("key"), F.col("id").alias("t")), events,
+                       width=bucket_width, hot_key_rows=hot_key_rows)
+    nodes = steps.select("id", F.col("next_eid").alias("jump"), F.col("key").alias("final_name"))
+    resolved = resolve_chains(nodes, carried=[], final=["final_name"], hot_key_rows=hot_key_rows)
+    names = accounts.where(F.col("username").isNotNull()).select("username").distinct()
+    starts = next_after(names.select(F.col("username").alias("key"), F.lit(BEFORE_ALL).alias("t")), events,
+                        width=bucket_width, hot_key_rows=hot_key_rows)
+    ends = resolved.select(F.col("id").alias("next_eid"), "final_name")
+    joined = join_unique(starts, ends, ["next_eid"], "left", hot_key_rows)
+    return joined.select(
+        F.col("key").alias("original_username"),
+        F.coalesce("final_name", "key").alias("final_username"),
+    )
+
+
+def resolve_rename_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow chains of user rename requests to each stored username's final name."""
+    return resolve_rename_chains_of(_accounts(spark, tables_dir, "user"), _requests(spark, tables_dir, "user"))
+
+
+def replay_requests_of(accounts: DataFrame, requests: DataFrame,
+                       hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+                       bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """The account table after applying requests one by one in request order.
+
+    Every stored row, and every row an accepted sign-up adds, follows the
+    chain of requests that act on its current name after it exists: a rename
+    moves it to the new name, an accepted password change sets its password,
+    a delete removes it.  Rows with the same name and start time share a
+    chain, so chains are resolved once per (name, start) with
+    :func:`resolve_chains` instead of once per row.
+    """
+    checked = acc.with_status(requests)
+    action = F.col("action")
+    acting = checked.where(
+        F.col("username").isNotNull()
+        & (
+            ((action == "rename") & F.col("new_username").isNotNull())
+            | ((action == "set_password") & (F.col("status") == "ok"))
+            | (action == "delete")
+        )
+    )
+    events = acting.select(F.col("request_id").alias("eid"), F.col("username").alias("key"),
+                           F.col("request_id").alias("t"))
+    name_after = F.when(action == "rename", F.col("new_username")).when(action == "set_password", F.col("username"))
+    steps = next_after(
+        acting.select(F.col("request_id").alias("id"), name_after.alias("key"), F.col("request_id").alias("t"),
+                      F.when(action == "set_password", F.col("new_password")).alias("new_password"),
+                      (action == "delete").alias("dead")),
+        events, width=bucket_width, hot_key_rows=hot_key_rows)
+    nodes = steps.select("id", F.col("next_eid").alias("jump"), "new_password",
+                         F.col("key").alias("final_name"), "dead")
+    resolved = resolve_chains(nodes, carried=["new_password"], final=["final_name", "dead"],
+                              hot_key_rows=hot_key_rows)
+    signups = checked.where((action == "signup") & (F.col("status") == "ok")).select(
+        F.col("new_username").alias("username"), F.col("new_password").alias("password"),
+        F.col("request_id").alias("t"))
+    rows = accounts.select("username", "password", F.lit(BEFORE_ALL).alias("t")).unionByName(signups)
+    starts = next_after(rows.select("username", "t").distinct().select(F.col("username").alias("key"), "t"),
+                        events, width=bucket_width, hot_key_rows=hot_key_rows)
+    ends = resolved.select(F.col("id").alias("next_eid"), "new_password", "final_name", "dead")
+    outcome = join_unique(starts, ends, ["next_eid"], "left", hot_key_rows).select(
+        F.col("key").alias("username"), "t", "new_password", "final_name", "dead")
+    placed = join_unique(rows, outcome, ["username", "t"], "left", hot_key_rows)
+    alive = placed.where(F.col("dead").isNull() | ~F.col("dead"))
+    moved = F.col("final_name").isNotNull()
+    return alive.select(
+        F.when(moved, F.col("final_name")).otherwise(F.col("username")).alias("username"),
+        F.coalesce("new_password", "password").alias("password"),
+    )
+
+
+def replay_requests_sequential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay user requests one by one in request order and store the final table."""
+    new_table = replay_requests_of(_accounts(spark, tables_dir, "user"), _requests(spark, tables_dir, "user"))
+    return _store(spark, new_table, "user_accounts_replayed")
