@@ -20,13 +20,14 @@ from formsight.operators.joins import DEFAULT_HOT_KEY_ROWS, join_unique
 ACCOUNT_COLUMNS = ("username", "password")
 
 
-def requests_once(requests: DataFrame, key: str = "request_id") -> DataFrame:
-    """Collapse repeated deliveries: one row per request id.
+def requests_once(requests: DataFrame) -> DataFrame:
+    """Collapse repeated deliveries: one row per request (or attempt) id.
 
-    Repeated deliveries are identical rows, so any survivor is the request.
-    Spark drops copies inside each task before the shuffle.
+    A repeated delivery is an identical copy of the row, so dropping identical
+    rows leaves exactly one row per id.  Spark does this as a hash aggregate
+    on the row, removing copies inside each task before the shuffle.
     """
-    return requests.dropDuplicates([key])
+    return requests.distinct()
 
 
 def with_status(requests: DataFrame) -> DataFrame:
@@ -106,7 +107,8 @@ def credential_counts(accounts: DataFrame, alias: str = "match_count") -> DataFr
 
 
 def match_credentials(attempts: DataFrame, accounts: DataFrame,
-                      hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+                      hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+                      detect_on: DataFrame | None = None) -> DataFrame:
     """Add ``match_count`` and ``accepted`` to each attempt.
 
     An attempt is accepted only when exactly one stored row holds its username
@@ -115,7 +117,8 @@ def match_credentials(attempts: DataFrame, accounts: DataFrame,
     can be skewed, and :func:`join_unique` spreads its hot pairs.
     """
     counts = credential_counts(accounts)
-    joined = join_unique(attempts, counts, ["username", "password"], "left", hot_key_rows)
+    joined = join_unique(attempts, counts, ["username", "password"], "left", hot_key_rows,
+                         detect_on=detect_on)
     match = F.coalesce(F.col("match_count"), F.lit(0)).cast("bigint")
     return joined.withColumn("match_count", match).withColumn("accepted", match == 1)
 

@@ -25,15 +25,28 @@ DEFAULT_HOT_KEY_ROWS = 2_000_000
 # Upper bound on the hot keys broadcast at once (their partner rows are at most
 # this many, because the other side has one row per key).
 DEFAULT_MAX_HOT_KEYS = 1_000
+# Hot keys are found on a sample sized so that a key at the threshold is
+# expected to show this many sampled rows (then a miss is vanishingly rare).
+SAMPLED_ROWS_PER_HOT_KEY = 10_000
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, max_keys: int) -> DataFrame:
-    """The (at most ``max_keys``) non-NULL keys of ``df`` with ``min_rows`` or more rows."""
+    """The (at most ``max_keys``) non-NULL keys of ``df`` with about ``min_rows`` or more rows.
+
+    Counting runs on a Bernoulli sample of the rows when ``min_rows`` is large,
+    so the shuffle of partial counts stays small; the sample only decides
+    which keys take the broadcast path, never which rows are joined.
+    """
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / max(min_rows, 1))
+    rows = df.select(*keys)
+    if fraction < 1.0:
+        rows = rows.sample(fraction=fraction, seed=17)
     not_null = None
     for k in keys:
         cond = F.col(k).isNotNull()
         not_null = cond if not_null is None else not_null & cond
-    counts = df.where(not_null).groupBy(*keys).count().where(F.col("count") >= min_rows)
+    threshold = min_rows * fraction
+    counts = rows.where(not_null).groupBy(*keys).count().where(F.col("count") >= threshold)
     return counts.orderBy(F.desc("count")).limit(max_keys).drop("count")
 
 
@@ -44,13 +57,16 @@ def join_unique(
     how: str = "left",
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    detect_on: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, on, how)`` where ``right`` has at most one row per key.
 
     ``how`` is one of ``left``, ``inner``, ``left_semi`` or ``left_anti``: the
     joins whose rows depend only on each left row's own partner, so the hot and
     the cold rows can be joined separately and the results concatenated.  Set
-    ``hot_key_rows`` to ``None`` to skip the hot-key check.
+    ``hot_key_rows`` to ``None`` to skip the hot-key check.  ``detect_on`` is
+    a cheaper table with the same key distribution (for example the raw scan
+    under a de-duplication) to find hot keys on instead of ``left``.
     """
     on = list(on)
     if how not in ("left", "left_outer", "inner", "left_semi", "left_anti"):
@@ -60,7 +76,7 @@ def join_unique(
     spark = left.sparkSession
     # The hot-key list is bounded by max_hot_keys, so bringing it to the driver
     # and broadcasting it back is safe at any data size.
-    found = hot_keys(left, on, hot_key_rows, max_hot_keys).collect()
+    found = hot_keys(left if detect_on is None else detect_on, on, hot_key_rows, max_hot_keys).collect()
     if not found:
         return left.join(right, on, how)
     key_schema = left.select(*on).schema
