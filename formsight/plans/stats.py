@@ -498,3 +498,63 @@ def approx_base_total_percentiles(spark: SparkSession, tables_dir: str) -> DataF
     base = forms.where(is_base() & F.col("type1").isNotNull() & F.col("total").isNotNull())
     base = base.select(F.col("type1").alias("primary_type"), "total")
     return approx_percentiles(base, ["primary_type"], "total", [0.5, 0.9], ["p50", "p90"])
+
+
+# --- further summaries ------------------------------------------------------------
+
+def top_variant_per_entity_of(forms: DataFrame,
+                              hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """Per entity, its strongest variant form and its gain over the best base total.
+
+    The strongest variant has the highest total, ties broken by label in
+    binary order.  ``base_total`` and ``gain`` are NULL for entities without a
+    readable base total.  Entities without a variant with a readable total are
+    absent.
+    """
+    named = forms.where(F.col("name").isNotNull())
+    variants = named.where(F.col("variation").isNotNull() & F.col("total").isNotNull()).select(
+        "name", "variation", "total")
+    best = top_k_per_group(variants, ["name"], [F.desc("total"), F.asc("variation")], 1).drop("position")
+    base = named.where(is_base()).groupBy("name").agg(F.max("total").alias("base_total"))
+    joined = join_unique(best, base, ["name"], "left", hot_key_rows)
+    return joined.select("name", "variation", "total", "base_total",
+                         F.try_subtract(F.col("total"), F.col("base_total")).alias("gain"))
+
+
+def top_variant_per_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity, its strongest variant form and how far it is above the base total."""
+    return top_variant_per_entity_of(read_forms(spark, tables_dir))
+
+
+TOP_VARIANT_PER_ENTITY_SQL = _with_forms("""
+, best AS (
+  SELECT name, variation, total FROM (
+    SELECT name, variation, total,
+           row_number() OVER (PARTITION BY name ORDER BY total DESC, variation ASC) AS rn
+    FROM (SELECT DISTINCT name, variation, total FROM forms
+          WHERE name IS NOT NULL AND variation IS NOT NULL AND total IS NOT NULL))
+  WHERE rn = 1
+), base AS (
+  SELECT name, max(total) AS base_total FROM forms
+  WHERE name IS NOT NULL AND variation IS NULL GROUP BY name
+)
+SELECT b.name, b.variation, b.total, s.base_total, b.total - s.base_total AS gain
+FROM best b LEFT JOIN base s ON s.name = b.name""")
+
+
+def type_total_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per primary type: base forms with a readable total, and their mean and best total."""
+    forms = read_forms(spark, tables_dir)
+    base = forms.where(is_base() & F.col("total").isNotNull())
+    return base.groupBy(F.col("type1").alias("primary_type")).agg(
+        F.count(F.lit(1)).alias("base_forms"),
+        F.round(F.avg("total"), 2).alias("mean_total"),
+        F.max("total").alias("max_total"),
+    ).orderBy(F.desc("mean_total"), F.asc_nulls_first("primary_type"))
+
+
+TYPE_TOTAL_SUMMARY_SQL = _with_forms("""
+SELECT type1 AS primary_type, count(*) AS base_forms, round(avg(total), 2) AS mean_total,
+       max(total) AS max_total
+FROM forms WHERE variation IS NULL AND total IS NOT NULL
+GROUP BY type1 ORDER BY mean_total DESC, primary_type ASC NULLS FIRST""")

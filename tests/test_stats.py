@@ -32,6 +32,8 @@ CASES = [
     (stats.lowest_variant_total, stats.LOWEST_VARIANT_TOTAL_SQL, True),
     (stats.rank_base_by_stat, stats.RANK_BASE_BY_STAT_SQL, True),
     (stats.elite_base_forms, stats.ELITE_BASE_FORMS_SQL, True),
+    (stats.top_variant_per_entity, stats.TOP_VARIANT_PER_ENTITY_SQL, False),
+    (stats.type_total_summary, stats.TYPE_TOTAL_SUMMARY_SQL, True),
 ]
 
 
