@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formsight.plans import stats
 from tests.oracle import assert_same
 
-# (job, reference SQL, whether the row order is part of the answer)
+# (job, SQL stating the expected rows, whether the row order is part of the answer)
 CASES = [
     (stats.highest_base_total, stats.HIGHEST_BASE_TOTAL_SQL, True),
     (stats.lowest_base_total, stats.LOWEST_BASE_TOTAL_SQL, True),
@@ -39,7 +39,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql, ordered):
+def test_matches_expected_sql(spark, request, folder, job, sql, ordered):
     tables_dir = request.getfixturevalue(folder)
     assert_same(job(spark, tables_dir), tables_dir, sql, ordered=ordered)
 
