@@ -4,7 +4,8 @@ Attempts arrive in ``received_at`` order.  Repeated deliveries are identical
 rows, so they are dropped by ``(attempt_id, received_at)`` with a watermark on
 ``received_at``: the de-duplication state only covers the last few hours of
 arrivals and is then released.  Accounts are a fixed table, reduced to one
-row per (target, username, password) and joined to each micro-batch.
+row per (target, username, password) once, checkpointed, and joined to each
+micro-batch.
 
 Both jobs are restartable: progress and de-duplication state live in the
 checkpoint folder, and outputs are written so that a replayed micro-batch
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from formsight.session import ensure_checkpoint_dir
+
 
 def credential_counts_by_target(accounts: DataFrame) -> DataFrame:
     """Stored rows per (target, username, password); NULL never matches."""
@@ -28,10 +31,24 @@ def credential_counts_by_target(accounts: DataFrame) -> DataFrame:
     )
 
 
-def checked_attempts(attempts: DataFrame, accounts: DataFrame, arrival_slack: str) -> DataFrame:
-    """One row per attempt with ``match_count`` and ``accepted`` (exactly one match)."""
+def stored_credentials(accounts: DataFrame) -> DataFrame:
+    """Credential counts computed once and checkpointed, so micro-batches join stored rows.
+
+    Without this, every micro-batch would re-read and re-aggregate the
+    account tables.
+    """
+    ensure_checkpoint_dir(accounts.sparkSession)
+    return credential_counts_by_target(accounts).checkpoint()
+
+
+def checked_attempts(attempts: DataFrame, stored: DataFrame, arrival_slack: str) -> DataFrame:
+    """One row per attempt with ``match_count`` and ``accepted`` (exactly one match).
+
+    ``stored`` holds one row per (target, username, password) with its
+    ``match_count`` (see :func:`stored_credentials`).
+    """
     once = attempts.withWatermark("received_at", arrival_slack).dropDuplicates(["attempt_id", "received_at"])
-    joined = once.join(credential_counts_by_target(accounts), ["target", "username", "password"], "left")
+    joined = once.join(stored, ["target", "username", "password"], "left")
     match = F.coalesce(F.col("match_count"), F.lit(0)).cast("bigint")
     return joined.select(
         "attempt_id", "attempted_at", "target", match.alias("match_count"), (match == 1).alias("accepted")
@@ -60,7 +77,8 @@ def start_login_match(
     Results go to a Parquet table at ``out_path``: ``attempt_id, target,
     match_count, accepted``, one row per attempt.
     """
-    checked = checked_attempts(_attempt_stream(spark, source, schema, files_per_batch), accounts, arrival_slack)
+    checked = checked_attempts(_attempt_stream(spark, source, schema, files_per_batch),
+                               stored_credentials(accounts), arrival_slack)
     return (
         checked.select("attempt_id", "target", "match_count", "accepted")
         .writeStream.format("parquet")
@@ -89,7 +107,8 @@ def start_hourly_counts(
     arrives days late still counts in its own hour; :func:`read_hourly_counts`
     sums the partial counts.
     """
-    checked = checked_attempts(_attempt_stream(spark, source, schema, files_per_batch), accounts, arrival_slack)
+    checked = checked_attempts(_attempt_stream(spark, source, schema, files_per_batch),
+                               stored_credentials(accounts), arrival_slack)
 
     def write_partials(batch: DataFrame, batch_id: int) -> None:
         hourly = batch.groupBy(F.window("attempted_at", "1 hour").start.alias("window_start"), "target").agg(
