@@ -99,15 +99,18 @@ def resolve_chains(nodes: DataFrame, carried: Sequence[str], final: Sequence[str
     cols = ["id", "jump", *carried, *final]
     state = nodes.select(*cols).checkpoint()
     for _ in range(max_rounds):
-        if state.where(F.col("jump").isNotNull()).limit(1).count() == 0:
+        active = state.where(F.col("jump").isNotNull()).count()
+        if active == 0:
             return state
+        # No key can reach the hot threshold when fewer rows than that remain.
+        round_hot_rows = hot_key_rows if hot_key_rows is not None and active >= hot_key_rows else None
         ahead = state.select(
             F.col("id").alias("jump"),
             F.col("jump").alias("_jump"),
             *[F.col(c).alias(f"_{c}") for c in carried],
             *[F.col(c).alias(f"_{c}") for c in final],
         )
-        stepped = join_unique(state, ahead, ["jump"], "left", hot_key_rows)
+        stepped = join_unique(state, ahead, ["jump"], "left", round_hot_rows)
         moving = F.col("jump").isNotNull()
         ends_now = moving & F.col("_jump").isNull()
         state = stepped.select(
