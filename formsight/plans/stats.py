@@ -300,7 +300,7 @@ def variant_gain_over_base_of(forms: DataFrame,
         .select("name", "variation", "total")
         .dropDuplicates()
     )
-    joined = join_unique(variants, base, ["name"], "inner", hot_key_rows)
+    joined = join_unique(variants, base, ["name"], "inner", hot_key_rows, detect_on=named)
     return joined.select(
         "name", "variation", "total", "base_total",
         F.try_subtract(F.col("total"), F.col("base_total")).alias("gain"),
@@ -516,7 +516,7 @@ def top_variant_per_entity_of(forms: DataFrame,
         "name", "variation", "total")
     best = top_k_per_group(variants, ["name"], [F.desc("total"), F.asc("variation")], 1).drop("position")
     base = named.where(is_base()).groupBy("name").agg(F.max("total").alias("base_total"))
-    joined = join_unique(best, base, ["name"], "left", hot_key_rows)
+    joined = join_unique(best, base, ["name"], "left", hot_key_rows, detect_on=named)
     return joined.select("name", "variation", "total", "base_total",
                          F.try_subtract(F.col("total"), F.col("base_total")).alias("gain"))
 

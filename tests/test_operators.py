@@ -216,3 +216,12 @@ def test_distinct_and_percentile_estimates(spark, small_dir):
         for q, est_v in zip((0.5, 0.9), got[t]):
             ranks = [i + 1 for i, x in enumerate(vals) if x == est_v]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_variant_gain_same_with_hot_entities(spark, odd_dir):
+    forms = stats.read_forms(spark, odd_dir)
+    hot = Counter(rows(stats.variant_gain_over_base_of(forms, hot_key_rows=2)))
+    plain = Counter(rows(stats.variant_gain_over_base_of(forms, hot_key_rows=None)))
+    assert hot == plain
+    hot_top = Counter(rows(stats.top_variant_per_entity_of(forms, hot_key_rows=2)))
+    assert hot_top == Counter(rows(stats.top_variant_per_entity_of(forms, hot_key_rows=None)))
