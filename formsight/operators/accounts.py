@@ -121,8 +121,3 @@ def match_credentials(attempts: DataFrame, accounts: DataFrame,
                          detect_on=detect_on)
     match = F.coalesce(F.col("match_count"), F.lit(0)).cast("bigint")
     return joined.withColumn("match_count", match).withColumn("accepted", match == 1)
-
-
-def accepted(match_count: Column) -> Column:
-    """The login rule: exactly one stored row matches."""
-    return match_count == 1
