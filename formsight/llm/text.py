@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text bytes hashed at once; numpy needs some 60 bytes of memory for each.
@@ -76,6 +76,15 @@ class Words:
         first = np.flatnonzero(owner[:n] == owner[size - 1 :])
         return mix(total[first]), first
 
+    def spelled(self, which: np.ndarray, fold: bool = False) -> pa.Array:
+        """The chosen words as strings, with A-Z turned into a-z if ``fold``."""
+        sizes = self.ends[which] - self.starts[which]
+        stops = np.concatenate([[0], np.cumsum(sizes)])
+        out = self.data[np.repeat(self.starts[which] - stops[:-1], sizes) + np.arange(stops[-1])]
+        if fold:
+            out = np.where((out >= 65) & (out <= 90), out + np.uint8(32), out)
+        return pa.Array.from_buffers(pa.large_string(), len(which), [None, pa.py_buffer(stops.astype(np.int64)), pa.py_buffer(out)])
+
     def joined(self, keep: np.ndarray) -> list[bytes]:
         """Each document's kept words, joined by single spaces."""
         kept = np.flatnonzero(keep)
@@ -137,8 +146,13 @@ def slices(table: pa.Table | pa.RecordBatch, column: str = "text", size: int = S
         at = to
 
 
-def in_chunks(docs: DataFrame, chunk_bytes: int = 8 << 20, least: int = 96) -> DataFrame:
-    """``doc_id``, ``text`` and a ``chunk`` number that groups documents into about ``chunk_bytes`` of text.
+def in_fold(folds: int, remainder: int) -> Column:
+    """Whether the CRC-32 of the document's id, written as text, leaves ``remainder`` modulo ``folds``."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds == remainder
+
+
+def in_chunks(docs: DataFrame, *columns: Column, chunk_bytes: int = 8 << 20, least: int = 96) -> DataFrame:
+    """``doc_id``, ``text``, ``columns`` and a ``chunk`` number that groups documents into about ``chunk_bytes`` of text.
 
     Operators that look up values shared by many documents send each distinct
     value once per chunk.  A value found in every document is then only as
@@ -146,4 +160,4 @@ def in_chunks(docs: DataFrame, chunk_bytes: int = 8 << 20, least: int = 96) -> D
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(least, size // chunk_bytes)
-    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("chunk"))
+    return docs.select("doc_id", "text", *columns, F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("chunk"))
