@@ -10,21 +10,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from formsight.llm.text import _BASE, _BYTE, _INVERSE, mix, powers, text_bytes
+from formsight.llm.text import _BASE, _BYTE, _INVERSE, powers, text_bytes
 
 _MARK = "▁"
+# Leading hash bits by which most spans that are no piece are told at once.
+_SHOWN = np.uint64(64 - 22)
 # Matrix cells (words times positions) scored at once.
-_CELLS = 1 << 20
+_CELLS = 1 << 18
 
 
 def _hash(piece: bytes) -> int:
     data = np.frombuffer(piece, np.uint8)
-    return int(mix(np.array([(_BYTE[data] * powers(_BASE, len(data))).sum(dtype=np.uint64)]))[0])
+    return int((_BYTE[data] * powers(_BASE, len(data))).sum(dtype=np.uint64))
 
 
 @dataclass(frozen=True)
@@ -70,6 +73,12 @@ class Lattice:
         scores = np.stack([m.scores for m in models], axis=1)
         return replace(models[0], scores=scores, end=np.array([m.end for m in models]))
 
+    @cached_property
+    def _shown(self) -> np.ndarray:
+        shown = np.zeros(1 << 22, bool)
+        shown[self.keys >> _SHOWN] = True
+        return shown
+
     def _edges(self, cells: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """For each span of positions, the rows in which it is a piece, and the piece."""
         n, length = cells.shape
@@ -78,11 +87,12 @@ class Lattice:
         back = powers(_INVERSE, length)
         for stop in range(1, length + 1):
             for start in range(max(0, stop - self.longest), stop):
-                spans = mix((sums[stop] - sums[start]) * back[start])
-                at = np.minimum(np.searchsorted(self.keys, spans), len(self.keys) - 1)
-                rows = np.flatnonzero(self.keys[at] == spans)
-                if len(rows):
-                    yield start, stop, rows, at[rows]
+                spans = (sums[stop] - sums[start]) * back[start]
+                rows = np.flatnonzero(self._shown[spans >> _SHOWN])
+                at = np.minimum(np.searchsorted(self.keys, spans[rows]), len(self.keys) - 1)
+                hit = self.keys[at] == spans[rows]
+                if hit.any():
+                    yield start, stop, rows[hit], at[hit]
 
     def _forward(self, n: int, length: int, edges: list | Iterator) -> np.ndarray:
         forward = np.full((length + 1, n, *self.scores.shape[1:]), -np.inf)

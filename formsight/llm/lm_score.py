@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsight.llm.lattice import Lattice
-from formsight.llm.text import in_chunks, in_fold, slices, words_of
+from formsight.llm.text import gathered, in_chunks, in_fold, slices, words_of
 from formsight.session import work_dir
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -134,7 +134,7 @@ def train(docs: DataFrame, learn: Column, vocabulary: str, rounds: int = 3) -> L
 def _expected(words: DataFrame, lattices: list[Lattice]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(lattices), len(lattices[0].keys)))
-        for batch in batches:
+        for batch in gathered(batches):
             for k, lattice in enumerate(lattices):
                 total[k] += lattice.expected_counts(batch.filter(pc.greater(batch.column(f"n{k}"), 0)).column("word"))
         models, pieces = np.nonzero(total)
@@ -148,7 +148,7 @@ def _probabilities(model: LanguageModel) -> DataFrame:
     lattice, counts = model.lattice, model.counts
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in gathered(batches):
             spelled = lattice.log_probability(batch.column("word"))
             out = {"word_key": batch.column("word_key"), "count": np.zeros(batch.num_rows, np.int64)}
             for k, c in enumerate(counts):

@@ -146,6 +146,19 @@ def slices(table: pa.Table | pa.RecordBatch, column: str = "text", size: int = S
         at = to
 
 
+def gathered(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``rows``, but for the last."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= rows:
+            yield pa.concat_batches(held)
+            held, n = [], 0
+    if n:
+        yield pa.concat_batches(held)
+
+
 def in_fold(folds: int, remainder: int) -> Column:
     """Whether the CRC-32 of the document's id, written as text, leaves ``remainder`` modulo ``folds``."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds == remainder
