@@ -29,7 +29,8 @@ from formsight.session import work_dir
 SHINGLE_WORDS = 5
 PERCENT = 75
 BANDS, ROWS = 40, 3
-BITMAP_BYTES = 64
+# A document's bitmap tells shingles apart well enough to bound an overlap closely; trees hold a folded, coarser one.
+BITMAP_BYTES, COARSE_BYTES = 512, 64
 # Members of a bucket searched in one task; a larger bucket is dealt out in blocks, each pair of them a task.
 BLOCK = 4096
 
@@ -100,6 +101,17 @@ def _similar(percent: int):
     return keep
 
 
+def _most_common(size: np.ndarray, bits: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Upper bound of the shingles shared: one whose bit the other side lacks is not."""
+    return size - np.bitwise_count(bits & ~other).sum(axis=1)
+
+
+def _may_link(sizes: tuple, bits: tuple, percent: int) -> np.ndarray:
+    """Which pairs of members could still be similar enough."""
+    most = np.minimum(_most_common(sizes[0], bits[0], bits[1]), _most_common(sizes[1], bits[1], bits[0]))
+    return 100 * most >= percent * (sizes[0] + sizes[1] - most)
+
+
 class _Tree:
     """Signature tree over bucket members sorted by size: level 0 holds single members, each level above halves the nodes."""
 
@@ -124,15 +136,12 @@ class _Tree:
                 i, j = a[at : at + (1 << 17)], b[at : at + (1 << 17)]
                 apart = (one[3][i] != two[3][j]) | (one[3][i] < 0)
                 i, j = i[apart], j[apart]
-                # A shingle of one side whose bit the other lacks is not shared.
-                most = np.minimum(
-                    one[1][i] - np.bitwise_count(one[2][i] & ~two[2][j]).sum(axis=1) * (level == 0),
-                    two[1][j] - np.bitwise_count(two[2][j] & ~one[2][i]).sum(axis=1) * (level == 0),
-                )
                 if level:
-                    most = np.minimum(most, np.where((one[2][i] & two[2][j]).any(axis=1), most, 0))
-                least = np.maximum(np.maximum(one[0][i], two[0][j]), one[0][i] + two[0][j] - most)
-                may = (most > 0) & (100 * most >= percent * least)
+                    # Nodes share nothing without a common bit, and no more than their smaller sizes allow.
+                    may = (one[2][i] & two[2][j]).any(axis=1)
+                    may &= 100 * np.minimum(one[1][i], two[1][j]) >= percent * np.maximum(one[0][i], two[0][j])
+                else:
+                    may = _may_link((one[0][i], two[0][j]), (one[2][i], two[2][j]), percent)
                 kept.append((i[may], j[may]))
             a, b = (np.concatenate([k[s] for k in kept]) if kept else a[:0] for s in (0, 1))
             if level:
@@ -159,10 +168,17 @@ def _tree_pairs(percent: int):
         ids, sizes, groups = (bucket.column(c).to_numpy() for c in ("doc_id", "n_shingles", "component"))
         _, groups = np.unique(groups, return_inverse=True)
         bitmaps = np.frombuffer(b"".join(bucket.column("bitmap").to_pylist()), np.uint64).reshape(len(ids), -1)
+        coarse = np.bitwise_or.reduce(bitmaps.reshape(len(ids), -1, COARSE_BYTES // 8), axis=1)
         parts = [np.flatnonzero(sides == s) for s in np.unique(sides)]
-        trees = [_Tree(sizes[p], bitmaps[p], groups[p]) for p in parts]
+        trees = [_Tree(sizes[p], coarse[p], groups[p]) for p in parts]
         a, b = trees[0].pairs(trees[-1], percent)
-        a, b = ids[parts[0][a]], ids[parts[-1][b]]
+        a, b = parts[0][a], parts[-1][b]
+        may = [np.zeros(0, bool)]
+        for at in range(0, len(a), 1 << 14):
+            i, j = a[at : at + (1 << 14)], b[at : at + (1 << 14)]
+            may.append(_may_link((sizes[i], sizes[j]), (bitmaps[i], bitmaps[j]), percent))
+        may = np.concatenate(may)
+        a, b = ids[a[may]], ids[b[may]]
         order = np.flatnonzero(a < b) if len(parts) == 1 else np.flatnonzero(a != b)
         return pa.table({"a": np.minimum(a, b)[order], "b": np.maximum(a, b)[order]})
 
