@@ -134,7 +134,7 @@ def train(docs: DataFrame, learn: Column, sample: int = SAMPLE_PER_LANGUAGE, epo
     frequency = np.zeros(FEATURES + 1)
     frequency[found[:, 0]] = found[:, 1]
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
-    row = labelled_sample(known, "lang", sample).coalesce(1).mapInArrow(_fit(languages, idf, epochs, rate, l1, l2), "weights array<double>, temperature double").first()
+    row = labelled_sample(known, "lang", sample).repartition(1).mapInArrow(_fit(languages, idf, epochs, rate, l1, l2), "weights array<double>, temperature double").first()
     return LanguageClassifier(languages, idf, np.array(row["weights"]).reshape(FEATURES + 1, -1), row["temperature"])
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from formsight.llm.text import _BASE, _BYTE, _INVERSE, mix, powers, text_bytes
 
 # Distinct segments kept by one worker process; some 100 bytes each.
-MAX_CACHED = 1_000_000
+MAX_CACHED = 1_500_000
 
 
 class SegmentEncoder:

@@ -101,13 +101,13 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("doc_id long, n_tokens long, tokens array<int>").parquet(folder).withColumn("file", F.col("_metadata.file_name"))
 
 
-def with_starts(stored: DataFrame) -> DataFrame:
-    """Add ``start``, the number of tokens of all documents before each one."""
+def with_starts(documents: DataFrame, folder: str) -> DataFrame:
+    """Add ``start``, the number of tokens of all documents before each one, to rows with ``doc_id, n_tokens, file``."""
     # One row per file; their names ascend with the ids in them.
-    files = stored.groupBy("file").agg(F.sum("n_tokens").alias("size"))
+    files = read_tokens(documents.sparkSession, folder).groupBy("file").agg(F.sum("n_tokens").alias("size"))
     before = files.select("file", (F.sum("size").over(Window.orderBy("file")) - F.col("size")).alias("before"))
     inside = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0))
-    return stored.withColumn("inside", inside - F.col("n_tokens")).join(before, "file").withColumn("start", F.col("before") + F.col("inside")).drop("before", "inside")
+    return documents.withColumn("inside", inside - F.col("n_tokens")).join(before, "file").withColumn("start", F.col("before") + F.col("inside")).drop("before", "inside")
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,4 +127,4 @@ def token_file_index(spark: SparkSession, tables_dir: str, tokenizer_file: str |
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     write_tokens(docs, folder, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     sums = read_tokens(spark, folder).mapInArrow(_checksums, "doc_id long, n_tokens long, ids_crc32 long, file string")
-    return with_starts(sums).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return with_starts(sums, folder).select("doc_id", "start", "n_tokens", "ids_crc32")

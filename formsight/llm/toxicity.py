@@ -108,7 +108,7 @@ def train(docs: DataFrame, learn: Column, sample: int = SAMPLE_PER_CLASS, epochs
     share = known.agg(F.avg("toxic")).first()[0]
     if share is None:
         return np.zeros(BUCKETS), 0.0
-    row = labelled_sample(known, "toxic", sample).coalesce(1).mapInArrow(_fit(epochs, rate, share), "table array<double>, bias double").first()
+    row = labelled_sample(known, "toxic", sample).repartition(1).mapInArrow(_fit(epochs, rate, share), "table array<double>, bias double").first()
     return np.array(row["table"]), row["bias"]
 
 
