@@ -25,7 +25,7 @@ LAYOUT_COLUMNS = (
 )
 
 # An optional sign followed by ASCII digits, after spaces are trimmed.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def strict_int(text: Column | str) -> Column:

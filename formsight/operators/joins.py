@@ -9,12 +9,14 @@ keys above a row threshold -- a bounded set, at most ``max_hot_keys`` -- and
 joins their rows through a broadcast of just those keys' partner rows, which
 spreads them over every task.  All other keys take the ordinary shuffle join,
 which adaptive execution may still turn into a broadcast when that side
-proves small at run time.  No row is dropped on either path.
+proves small at run time.  Rows whose key holds a NULL match nothing and are
+spread over all tasks.  No row is dropped on any path.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +52,21 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, max_keys: int) -
     return counts.orderBy(F.desc("count")).limit(max_keys).drop("count")
 
 
+def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """``left.join(right, on, how)`` that deals rows with a NULL key over all tasks.
+
+    Such rows never match but stay in a left or anti join.  Hashing their other
+    columns along with the key keeps them from meeting in one task.
+    """
+    if how in ("inner", "left_semi"):
+        return left.join(right, on, how)
+
+    whole = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in on])
+    place = F.when(whole, F.xxhash64(*on)).otherwise(F.xxhash64(*left.columns))
+    placed = right.withColumn("_place", F.xxhash64(*on))
+    return left.withColumn("_place", place).join(placed, [*on, "_place"], how).drop("_place")
+
+
 def join_unique(
     left: DataFrame,
     right: DataFrame,
@@ -72,16 +89,16 @@ def join_unique(
     if how not in ("left", "left_outer", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     if hot_key_rows is None:
-        return left.join(right, on, how)
+        return spread_join(left, right, on, how)
     spark = left.sparkSession
     # The hot-key list is bounded by max_hot_keys, so bringing it to the driver
     # and broadcasting it back is safe at any data size.
     found = hot_keys(left if detect_on is None else detect_on, on, hot_key_rows, max_hot_keys).collect()
     if not found:
-        return left.join(right, on, how)
+        return spread_join(left, right, on, how)
     key_schema = left.select(*on).schema
     hot = F.broadcast(spark.createDataFrame(found, key_schema))
     right_hot = F.broadcast(right.join(hot, on, "left_semi"))
     hot_rows = left.join(hot, on, "left_semi").join(right_hot, on, how)
-    cold_rows = left.join(hot, on, "left_anti").join(right, on, how)
+    cold_rows = spread_join(left.join(hot, on, "left_anti"), right, on, how)
     return hot_rows.unionByName(cold_rows)

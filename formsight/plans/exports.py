@@ -38,7 +38,7 @@ def export_standard_queries(forms: DataFrame, root: str) -> DataFrame:
         result = stats.run_standard_query(forms, choice)
         folder = f"{root}/{name}"
         export_csv(result, folder)
-        written = spark.read.option("header", "false").schema(result.schema).csv(folder)
+        written = spark.read.option("header", "false").option("multiLine", "true").schema(result.schema).csv(folder)
         counts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("query_name"), "row_count"))
     out = counts[0]

@@ -243,17 +243,9 @@ def preview_limit(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFram
     return read_forms(spark, tables_dir).limit(n)
 
 
-def forms_in_total_range_of(layout: DataFrame, low: int, high: int) -> DataFrame:
-    """Rows of a laid-out table with ``low <= total <= high``; only those partitions are read."""
-    return layout.where(F.col("total").between(low, high)).select(*FLAT_COLUMNS)
-
-
-def forms_in_total_range(spark: SparkSession, tables_dir: str, low: int = 500,
-                         high: int = 600) -> DataFrame:
-    """Lay out the delivery, then fetch the forms whose total is in ``[low, high]``."""
-    _, layout, root = _fresh_tables(spark, "range")
-    write_layout(read_forms(spark, tables_dir), layout, f"{root}/layout")
-    return forms_in_total_range_of(spark.table(layout), low, high)
+def forms_in_total_range(spark: SparkSession, table: str, low: int = 500, high: int = 600) -> DataFrame:
+    """Rows of the laid-out ``table`` with ``low <= total <= high``; only those partitions are read."""
+    return spark.table(table).where(F.col("total").between(low, high)).select(*FLAT_COLUMNS)
 
 
 FORMS_IN_TOTAL_RANGE_SQL = f"SELECT * FROM ({CONFORMED_FORMS_SQL}) WHERE total BETWEEN 500 AND 600"

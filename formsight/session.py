@@ -1,9 +1,9 @@
 """Session helpers: a local session for tests and tools, and shared work folders.
 
 Jobs that persist tables or cut lineage write below the folder the cluster
-names in ``spark.checkpoint.dir`` (a shared file system on a cluster).  Only
-when that setting is absent do they fall back to the session's warehouse
-folder.
+names in ``spark.checkpoint.dir`` (a shared file system on a cluster).  A
+local session without that setting uses its warehouse folder; a cluster without
+it gets an error, as its machines would not see each other's files.
 """
 
 from __future__ import annotations
@@ -50,6 +50,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not fallback and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     root = fallback or spark.conf.get("spark.sql.warehouse.dir")
     spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)

@@ -36,7 +36,7 @@ def read_jdbc(
             numPartitions=num_partitions,
             properties=props,
         )
-    return spark.read.jdbc(url, table, properties=props)
+    raise ValueError("name a partition_column with its bounds, or predicates: one connection cannot read a large table")
 
 
 def write_jdbc(

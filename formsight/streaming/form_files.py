@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from formsight.sources.csv_files import DELIVERED_CSV
 from formsight.sources.tables import conform_forms
 
 
@@ -34,7 +35,7 @@ def start_form_ingest(
     """
     reader = spark.readStream.schema(schema).format(source_format)
     if source_format == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.option("header", "true").options(**DELIVERED_CSV)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     conformed = conform_forms(reader.load(landing))

@@ -1,15 +1,14 @@
 """Login checks and hourly login counts over a stream of attempts.
 
-Attempts arrive in ``received_at`` order.  Repeated deliveries are identical
-rows, so they are dropped by ``(attempt_id, received_at)`` with a watermark on
-``received_at``: the de-duplication state only covers the last few hours of
-arrivals and is then released.  Accounts are a fixed table, reduced to one
-row per (target, username, password) once, checkpointed, and joined to each
-micro-batch.
-
-Both jobs are restartable: progress and de-duplication state live in the
-checkpoint folder, and outputs are written so that a replayed micro-batch
-replaces its own earlier output instead of adding to it.
+An attempt may be delivered twice or days late, and each must count once.  Each
+micro-batch is reduced to one row per attempt and compared with the results
+already stored for the same days of arrival: repeated deliveries are identical,
+so they share that day, and only those days are read.  Nothing expires, so no
+attempt is too late.
+
+Results are stored by micro-batch and day.  A replayed micro-batch leaves its own
+earlier output out of the comparison and replaces it, so a restart neither
+loses nor repeats an attempt.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from formsight.operators.joins import join_unique
 from formsight.session import ensure_checkpoint_dir
 
 
@@ -41,27 +41,21 @@ def stored_credentials(accounts: DataFrame) -> DataFrame:
     return credential_counts_by_target(accounts).checkpoint()
 
 
-def checked_attempts(attempts: DataFrame, stored: DataFrame, arrival_slack: str) -> DataFrame:
-    """One row per attempt with ``match_count`` and ``accepted`` (exactly one match).
+def check_new_attempts(batch: DataFrame, stored: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """One row per attempt of ``batch`` that is not in ``earlier``, with ``match_count`` and ``accepted``.
 
     ``stored`` holds one row per (target, username, password) with its
     ``match_count`` (see :func:`stored_credentials`).
     """
-    once = attempts.withWatermark("received_at", arrival_slack).dropDuplicates(["attempt_id", "received_at"])
-    joined = once.join(stored, ["target", "username", "password"], "left")
+    once = batch.withColumn("day", F.to_date("received_at")).dropDuplicates(["attempt_id"])
+    if earlier is not None:
+        once = once.join(earlier.select("attempt_id", "day"), ["attempt_id", "day"], "left_anti")
     match = F.coalesce(F.col("match_count"), F.lit(0)).cast("bigint")
-    return joined.select(
-        "attempt_id", "attempted_at", "target", match.alias("match_count"), (match == 1).alias("accepted")
+    return join_unique(once, stored, ["target", "username", "password"], "left").select(
+        "attempt_id", "attempted_at", "target", match.alias("match_count"), (match == 1).alias("accepted"), "day"
     )
 
 
-def _attempt_stream(spark: SparkSession, source: str, schema: StructType, per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).format("parquet")
-    if per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(per_batch))
-    return reader.load(source)
-
-
 def start_login_match(
     spark: SparkSession,
     source: str,
@@ -69,65 +63,45 @@ def start_login_match(
     accounts: DataFrame,
     out_path: str,
     checkpoint: str,
-    arrival_slack: str = "1 hour",
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Check arriving attempts against ``accounts`` (columns target, username, password).
 
-    Results go to a Parquet table at ``out_path``: ``attempt_id, target,
-    match_count, accepted``, one row per attempt.
+    :func:`read_login_results` and :func:`read_hourly_counts` read what is
+    stored at ``out_path``.
     """
-    checked = checked_attempts(_attempt_stream(spark, source, schema, files_per_batch),
-                               stored_credentials(accounts), arrival_slack)
+    stored = stored_credentials(accounts)
+    reader = spark.readStream.schema(schema).format("parquet")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        session, earlier = batch.sparkSession, None
+        if batch_id:
+            days = [r["day"] for r in batch.select(F.to_date("received_at").alias("day")).distinct().collect()]
+            earlier = _results(session, out_path).where((F.col("batch") < batch_id) & F.col("day").isin(days))
+        checked = check_new_attempts(batch, stored, earlier)
+        checked.write.mode("overwrite").partitionBy("day").parquet(f"{out_path}/batch={batch_id}")
+
     return (
-        checked.select("attempt_id", "target", "match_count", "accepted")
-        .writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+        reader.load(source).writeStream.foreachBatch(store)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
 
-def start_hourly_counts(
-    spark: SparkSession,
-    source: str,
-    schema: StructType,
-    accounts: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    arrival_slack: str = "1 hour",
-    files_per_batch: int | None = None,
-) -> StreamingQuery:
-    """Count attempts and acceptances per UTC hour of ``attempted_at`` and target.
-
-    Each micro-batch adds its partial counts as its own folder
-    ``batch=<id>`` (overwritten if the batch is replayed), so a row that
-    arrives days late still counts in its own hour; :func:`read_hourly_counts`
-    sums the partial counts.
-    """
-    checked = checked_attempts(_attempt_stream(spark, source, schema, files_per_batch),
-                               stored_credentials(accounts), arrival_slack)
+def _results(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.schema(
+        "attempt_id long, attempted_at timestamp, target string, match_count long, accepted boolean, batch long, day date"
+    ).parquet(out_path)
 
-    def write_partials(batch: DataFrame, batch_id: int) -> None:
-        hourly = batch.groupBy(F.window("attempted_at", "1 hour").start.alias("window_start"), "target").agg(
-            F.count(F.lit(1)).alias("attempts"), F.count_if("accepted").alias("accepted")
-        )
-        hourly.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
-    return (
-        checked.writeStream.foreachBatch(write_partials)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+def read_login_results(spark: SparkSession, out_path: str) -> DataFrame:
+    """``attempt_id, target, match_count, accepted``, one row per attempt."""
+    return _results(spark, out_path).select("attempt_id", "target", "match_count", "accepted")
 
 
 def read_hourly_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Final hourly counts: the partial counts of every batch, summed."""
-    partials = spark.read.parquet(out_path)
-    return partials.groupBy("window_start", "target").agg(
-        F.sum("attempts").cast("bigint").alias("attempts"), F.sum("accepted").cast("bigint").alias("accepted")
+    """Attempts and acceptances per UTC hour of ``attempted_at`` and target, late arrivals in their own hour."""
+    return _results(spark, out_path).groupBy(F.window("attempted_at", "1 hour").start.alias("window_start"), "target").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if("accepted").alias("accepted")
     )

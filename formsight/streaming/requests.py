@@ -1,16 +1,11 @@
 """Merge arriving account requests into the account tables.
 
-Requests arrive in ``received_at`` order; repeated deliveries are dropped by
-``(request_id, received_at)`` under a watermark on arrival time.  Each
-micro-batch is applied to the newest stored version of both account tables
-with the batch rules of :func:`formsight.plans.accounts.apply_requests_of`
-(newest request per account wins within the batch), and the result is stored
-as a new version folder ``v=<batch id + 1>``.  A replayed batch rewrites the
-same version from the same predecessor, so the outcome is exactly-once, and
-earlier versions remain readable.
-
-Every version is a full copy of the table; with a table format that supports
-MERGE, only the touched files would need rewriting.
+Requests may arrive days late, and an older one must not undo a newer one.  So
+the stream only stores requests as they arrive, and the account tables are
+published from all of them: the starting tables with every request applied in
+the order in which it was made.  The result does not depend on the order of
+arrival or on how files fall into micro-batches, and publishing can run as often
+as needed.
 """
 
 from __future__ import annotations
@@ -20,65 +15,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from formsight.plans.accounts import apply_requests_of
-
-TARGETS = ("user", "admin")
-
-
-def _version_path(root: str, target: str, version: int) -> str:
-    return f"{root}/{target}/v={version}"
+from formsight.operators.accounts import requests_once
+from formsight.plans.accounts import replay_requests_of
 
 
-def seed_versions(users: DataFrame, admins: DataFrame, root: str) -> None:
-    """Store the starting account tables as version 0."""
-    users.select("username", "password").write.mode("overwrite").parquet(_version_path(root, "user", 0))
-    admins.select("username", "password").write.mode("overwrite").parquet(_version_path(root, "admin", 0))
-
-
-def start_request_merge(
+def start_request_log(
     spark: SparkSession,
     source: str,
     schema: StructType,
-    root: str,
+    log_path: str,
     checkpoint: str,
-    arrival_slack: str = "1 hour",
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Apply arriving requests to the versioned account tables under ``root``.
-
-    ``root`` must hold version 0 of both tables (see :func:`seed_versions`).
-    """
+    """Append every arriving request to the Parquet table at ``log_path``, exactly once per delivery."""
     reader = spark.readStream.schema(schema).format("parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    requests = (
-        reader.load(source)
-        .withWatermark("received_at", arrival_slack)
-        .dropDuplicates(["request_id", "received_at"])
-    )
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        for target in TARGETS:
-            current = session.read.parquet(_version_path(root, target, batch_id))
-            mine = batch.where(F.col("target") == target)
-            updated = apply_requests_of(current, mine)
-            updated.write.mode("overwrite").parquet(_version_path(root, target, batch_id + 1))
-
     return (
-        requests.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+        reader.load(source).writeStream.format("parquet").option("path", log_path)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
 
-def read_latest_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """``target, username, password`` from the newest complete version of each table."""
-    parts = []
-    for target in TARGETS:
-        versions = spark.read.parquet(f"{root}/{target}")
-        newest = versions.agg(F.max("v")).first()[0]
-        parts.append(versions.where(F.col("v") == newest).select(F.lit(target).alias("target"), "username", "password"))
+def published_accounts(accounts: DataFrame, requests: DataFrame) -> DataFrame:
+    """``target, username, password`` after all ``requests``, each applied once and in request order.
+
+    ``accounts`` holds the starting tables, told apart by ``target``.
+    """
+    once = requests_once(requests)
+    parts = [
+        replay_requests_of(accounts.where(F.col("target") == target), once.where(F.col("target") == target))
+        .select(F.lit(target).alias("target"), "username", "password")
+        for target in ("user", "admin")
+    ]
     return parts[0].unionByName(parts[1])

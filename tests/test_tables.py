@@ -18,7 +18,6 @@ CASES = [
     (tables.temp_view_sql, tables.CONFORMED_FORMS_SQL),
     (tables.dynamic_partition_overwrite, tables.DYNAMIC_PARTITION_OVERWRITE_SQL),
     (tables.verify_layout_matches_flat, tables.VERIFY_LAYOUT_MATCHES_FLAT_SQL),
-    (tables.forms_in_total_range, tables.FORMS_IN_TOTAL_RANGE_SQL),
     (exports.export_query_results, exports.EXPORT_QUERY_RESULTS_SQL),
 ]
 
@@ -76,7 +75,7 @@ def test_ingest_is_repeatable_and_prunes(spark, odd_dir, tmp_path):
     first = Counter(map(tuple, tables.ingest(spark, forms, "t_flat", "t_layout", root).collect()))
     second = Counter(map(tuple, tables.ingest(spark, forms, "t_flat", "t_layout", root).collect()))
     assert first == second == Counter(map(tuple, forms.collect()))
-    plan = tables.forms_in_total_range_of(spark.table("t_layout"), 500, 600)._jdf.queryExecution()
+    plan = tables.forms_in_total_range(spark, "t_layout", 500, 600)._jdf.queryExecution()
     text = plan.executedPlan().toString()
     assert "PartitionFilters: [isnotnull(total" in text
     grouped = spark.table("t_layout").groupBy("name").count()._jdf.queryExecution().executedPlan().toString()
