@@ -42,9 +42,9 @@ def validate_requests(requests: DataFrame,
 
 
 def accepted_signups(requests: DataFrame) -> DataFrame:
-    """New account rows for the sign-up requests whose password is ok."""
-    signups = with_status(requests.where(F.col("action") == "signup"))
-    return signups.where(F.col("status") == "ok").select(
+    """One new account row per sign-up request whose password is ok, however often it was delivered."""
+    signups = with_status(requests.where(F.col("action") == "signup")).where(F.col("status") == "ok")
+    return requests_once(signups.select("request_id", "new_username", "new_password")).select(
         F.col("new_username").alias("username"), F.col("new_password").alias("password")
     )
 

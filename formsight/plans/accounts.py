@@ -1,7 +1,8 @@
 """Account-table maintenance jobs over delivered account tables and requests.
 
-Requests are collapsed to one row per ``request_id`` first (repeated
-deliveries are identical).  Every change applies to the table as it was
+Repeated deliveries of a request are identical, so they cannot change which
+request is newest; only jobs that return or add a row per request collapse them
+first, on the columns they need.  Every change applies to the table as it was
 before the batch and the newest request per key wins, so the jobs are plain
 joins and aggregations; the newest-wins choice is a ``max_by`` aggregate with
 partial aggregation, so a much-requested account is reduced inside each task.
@@ -50,7 +51,13 @@ def _requests(spark: SparkSession, tables_dir: str, target: str | None = None) -
     rows = read_table(spark, tables_dir, REQUESTS)
     if target is not None:
         rows = rows.where(F.col("target") == F.lit(target))
-    return acc.requests_once(rows)
+    return rows
+
+
+def _requests_once(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """One row per request, with the columns that decide what it does."""
+    return acc.requests_once(_requests(spark, tables_dir, target).select(
+        "request_id", "action", "target", "username", "new_username", "new_password", "confirmation"))
 
 
 def _accounts(spark: SparkSession, tables_dir: str, target: str = "user") -> DataFrame:
@@ -65,7 +72,7 @@ def _store(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of each request that sets a password: blank, mismatch or ok."""
-    return acc.validate_requests(_requests(spark, tables_dir))
+    return acc.requests_once(acc.validate_requests(_requests(spark, tables_dir)))
 
 
 VALIDATE_REQUESTS_SQL = _with_requests("""
@@ -315,7 +322,7 @@ def request_outcomes_of(requests: DataFrame, users: DataFrame, admins: DataFrame
 def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify each account request as rejected, aimed at an unknown account, or applied."""
     return request_outcomes_of(
-        _requests(spark, tables_dir),
+        _requests_once(spark, tables_dir),
         read_table(spark, tables_dir, USERS),
         read_table(spark, tables_dir, ADMINS),
     )
@@ -404,7 +411,7 @@ def resolve_rename_chains_of(accounts: DataFrame, requests: DataFrame,
 
 def resolve_rename_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follow chains of user rename requests to each stored username's final name."""
-    return resolve_rename_chains_of(_accounts(spark, tables_dir, "user"), _requests(spark, tables_dir, "user"))
+    return resolve_rename_chains_of(_accounts(spark, tables_dir, "user"), _requests_once(spark, tables_dir, "user"))
 
 
 def replay_requests_of(accounts: DataFrame, requests: DataFrame,
@@ -461,5 +468,5 @@ def replay_requests_of(accounts: DataFrame, requests: DataFrame,
 
 def replay_requests_sequential(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay user requests one by one in request order and store the final table."""
-    new_table = replay_requests_of(_accounts(spark, tables_dir, "user"), _requests(spark, tables_dir, "user"))
+    new_table = replay_requests_of(_accounts(spark, tables_dir, "user"), _requests_once(spark, tables_dir, "user"))
     return _store(spark, new_table, "user_accounts_replayed")

@@ -502,8 +502,7 @@ def approx_base_total_percentiles(spark: SparkSession, tables_dir: str) -> DataF
 
 # --- further summaries ------------------------------------------------------------
 
-def top_variant_per_entity_of(forms: DataFrame,
-                              hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+def top_variant_per_entity_of(forms: DataFrame) -> DataFrame:
     """Per entity, its strongest variant form and its gain over the best base total.
 
     The strongest variant has the highest total, ties broken by label in
@@ -511,14 +510,14 @@ def top_variant_per_entity_of(forms: DataFrame,
     readable base total.  Entities without a variant with a readable total are
     absent.
     """
-    named = forms.where(F.col("name").isNotNull())
-    variants = named.where(F.col("variation").isNotNull() & F.col("total").isNotNull()).select(
-        "name", "variation", "total")
-    best = top_k_per_group(variants, ["name"], [F.desc("total"), F.asc("variation")], 1).drop("position")
-    base = named.where(is_base()).groupBy("name").agg(F.max("total").alias("base_total"))
-    joined = join_unique(best, base, ["name"], "left", hot_key_rows, detect_on=named)
-    return joined.select("name", "variation", "total", "base_total",
-                         F.try_subtract(F.col("total"), F.col("base_total")).alias("gain"))
+    # The smallest of these has the highest total, then the first label.
+    variant = F.when(F.col("variation").isNotNull() & F.col("total").isNotNull(),
+                     F.struct((-F.col("total").cast("long")).alias("below"), "variation"))
+    per_name = forms.where(F.col("name").isNotNull()).groupBy("name").agg(
+        F.min(variant).alias("best"), F.max(F.when(is_base(), F.col("total"))).alias("base_total"))
+    total = (-F.col("best.below")).cast("int")
+    return per_name.where(F.col("best").isNotNull()).select(
+        "name", "best.variation", total.alias("total"), "base_total", F.try_subtract(total, F.col("base_total")).alias("gain"))
 
 
 def top_variant_per_entity(spark: SparkSession, tables_dir: str) -> DataFrame:

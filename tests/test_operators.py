@@ -223,5 +223,19 @@ def test_variant_gain_same_with_hot_entities(spark, odd_dir):
     hot = Counter(rows(stats.variant_gain_over_base_of(forms, hot_key_rows=2)))
     plain = Counter(rows(stats.variant_gain_over_base_of(forms, hot_key_rows=None)))
     assert hot == plain
-    hot_top = Counter(rows(stats.top_variant_per_entity_of(forms, hot_key_rows=2)))
-    assert hot_top == Counter(rows(stats.top_variant_per_entity_of(forms, hot_key_rows=None)))
+
+
+def test_strongest_variant_with_ties_and_unreadable_totals(spark):
+    made = [("a", "y", 500), ("a", "x", 500), ("a", "z", None), ("a", None, 450), ("a", None, 400),
+            ("b", "x", None), ("c", "", -5), (None, "x", 9), ("d", None, 7)]
+    forms = spark.createDataFrame(made, "name string, variation string, total int")
+    got = Counter(rows(stats.top_variant_per_entity_of(forms)))
+    assert got == Counter([("a", "x", 500, 450, 50), ("c", "", -5, None, None)])
+
+
+def test_repeated_sign_ups_add_one_account(spark):
+    # Made-up requests; the first was delivered twice, the second is another request for the same name.
+    made = [(1, "signup", None, "jo", "pw", "pw"), (1, "signup", None, "jo", "pw", "pw"),
+            (2, "signup", None, "jo", "pw", "pw"), (3, "signup", None, "al", "pw", "no")]
+    requests = spark.createDataFrame(made, "request_id long, action string, username string, new_username string, new_password string, confirmation string")
+    assert Counter(rows(acc.accepted_signups(requests))) == Counter({("jo", "pw"): 2})
