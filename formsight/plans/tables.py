@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from formsight.functions.values import FLAT_COLUMNS, LAYOUT_COLUMNS
 from formsight.session import unique_name, work_dir
-from formsight.sources.tables import read_forms
+from formsight.sources.tables import read_forms, save_table
 
 FLAT_DDL = (
     "name STRING, variation STRING, type1 STRING, type2 STRING, total INT, hp INT, attack INT, "
@@ -194,6 +194,32 @@ SELECT * FROM new
 """
 
 
+def merge_delivery(forms: DataFrame, delivery: DataFrame) -> DataFrame:
+    """``forms`` with every form that ``delivery`` holds replaced by its rows there, and new forms added.
+
+    A form is a name and a variation, NULL equal to NULL.  Repeated rows are kept.
+    """
+    revised = delivery.select(F.col("name").alias("_name"), F.col("variation").alias("_variation")).distinct()
+    same = F.col("name").eqNullSafe(F.col("_name")) & F.col("variation").eqNullSafe(F.col("_variation"))
+    return forms.join(revised, same, "left_anti").unionByName(delivery)
+
+
+def merge_form_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the stats table up to date with the later delivery and store it."""
+    merged = merge_delivery(read_forms(spark, tables_dir), read_forms(spark, tables_dir, "form_reload"))
+    return save_table(merged, work_dir(spark, "merged"))
+
+
+MERGE_FORM_DELIVERY_SQL = f"""
+WITH old AS ({CONFORMED_FORMS_SQL}), new AS ({CONFORMED_RELOAD_SQL})
+SELECT * FROM old
+WHERE NOT EXISTS (SELECT 1 FROM new WHERE new.name IS NOT DISTINCT FROM old.name
+                                      AND new.variation IS NOT DISTINCT FROM old.variation)
+UNION ALL
+SELECT * FROM new
+"""
+
+
 def compare_tables(left: DataFrame, right: DataFrame) -> DataFrame:
     """Compare two tables as multisets of rows (NULL equal to NULL), in one shuffle.
 

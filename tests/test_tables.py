@@ -17,6 +17,7 @@ CASES = [
     (tables.partitioned_bucketed_table, tables.CONFORMED_FORMS_SQL),
     (tables.temp_view_sql, tables.CONFORMED_FORMS_SQL),
     (tables.dynamic_partition_overwrite, tables.DYNAMIC_PARTITION_OVERWRITE_SQL),
+    (tables.merge_form_delivery, tables.MERGE_FORM_DELIVERY_SQL),
     (tables.verify_layout_matches_flat, tables.VERIFY_LAYOUT_MATCHES_FLAT_SQL),
     (exports.export_query_results, exports.EXPORT_QUERY_RESULTS_SQL),
 ]
