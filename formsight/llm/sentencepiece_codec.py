@@ -161,6 +161,7 @@ def decode_pieces(encoded: DataFrame, vocabulary: str | None = None) -> DataFram
 def piece_round_trip(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Every document's piece ids, and whether decoding them restores its text."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return encode_pieces(docs, vocabulary).mapInArrow(
-        _check(_model(vocabulary)), "doc_id long, n_pieces long, piece_ids array<int>, restored boolean"
-    )
+    model = _model(vocabulary)
+    encode, check = _encode(model), _check(model)
+    # Both steps run in one worker process, which loads the vocabulary and holds each text once.
+    return docs.mapInArrow(lambda batches: check(encode(batches)), "doc_id long, n_pieces long, piece_ids array<int>, restored boolean")
