@@ -27,13 +27,15 @@ CORE = 0.75
 STEPS = 4
 # Groups with fewer documents are judged with all of their language.
 MIN_GROUP = 100
-# Squared distance beyond which a text is rejected.  Normal vectors stay below 45; sound but unusual
-# texts, such as tables, reach 100, and text riddled with symbols lies at 250 and more.
-CUTOFF = 150.0
-# The median squared distance of a normal vector with three dimensions.
-_MEDIAN = 2.366
+# Squared distance beyond which a text is rejected: one normal vector in a thousand lies farther out
+# (the 99.9 % quantile of chi-square with four degrees of freedom).
+CUTOFF = 18.467
+# The median of the same distribution.
+_MEDIAN = 3.357
 # Smallest standard deviation of each statistic that counts: a group without any spread rejects no small difference.
-FLOORS = {"length": 0.03, "symbols": 0.05, "repeats": 0.08}
+# Bars between the cells of a table are no stray symbols, so they have a statistic of their own: one for every
+# two words is near enough to none, one behind nearly every word, as in menus and link lists, is not.
+FLOORS = {"length": 0.03, "symbols": 0.05, "separators": 0.15, "repeats": 0.08}
 _SPACE = "[ \\t\\n\\x0B\\f\\r]+"
 
 
@@ -71,6 +73,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.size(w).cast("long").alias("n_words"),
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         _repeated_words(w).cast("long").alias("n_repeat_words"),
+        (F.size(w) - F.size(F.array_remove(w, "|"))).cast("long").alias("n_separators"),
     ))
     return docs.select(
         "doc_id", "lang", "source", counted.alias("counted"),
@@ -146,14 +149,18 @@ def judge_quality(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     language = F.to_json(F.array("lang"))
     sized = stored.where("not base_failed").groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
     groups = sized.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.when(F.col("n") < MIN_GROUP, language).otherwise(F.to_json(F.array("lang", "source"))).alias("group"))
+    # Never 0: a text of nothing but separators repeats itself and has failed already.
+    cells = F.col("n_words") - F.col("n_separators")
     vectors = (
         stored.where("not base_failed")
         .join(groups, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")))
         .select(
             "doc_id", "n_words", "group",
-            F.log(F.col("word_chars") / F.col("n_words")).alias("length"),
-            F.sqrt(F.col("n_symbols") / F.col("word_chars")).alias("symbols"),
-            F.sqrt(F.col("n_repeat_words") / F.col("n_words")).alias("repeats"),
+            F.log((F.col("word_chars") - F.col("n_separators")) / cells).alias("length"),
+            F.sqrt((F.col("n_symbols") - F.col("n_separators")) / F.col("word_chars")).alias("symbols"),
+            (F.col("n_separators") / cells).alias("separators"),
+            # Repeats come by the line, not by the word: a root would make one line said twice stand out.
+            (F.col("n_repeat_words") / F.col("n_words")).alias("repeats"),
         )
     )
     far = robust_distances(vectors, "group", FLOORS).groupBy("doc_id").agg(F.max("distance").alias("distance"))

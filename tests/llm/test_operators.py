@@ -123,6 +123,18 @@ def test_texts_unlike_their_group_are_rejected(spark):
     assert {i for i, r in by_id(quality_rules.judge_quality(docs)).items() if not r["kept"]} == {900, 901, 902}
 
 
+def test_partly_broken_texts_are_rejected_and_tables_kept(spark):
+    # All texts are made up; 900 to 902 are damaged on purpose.
+    made = [(i, story(i, 100 + i % 40)) for i in range(150)]
+    plain, line = story(900, 120).split(), story(901, 28)
+    made += [(900 + k, " ".join(w + " ###" * (i % (k + 2) == 0) for i, w in enumerate(plain))) for k in (0, 1)]
+    made += [(902, f"{line} {story(902, 66)} {line}"), (903, " ".join(w + " |" * (i % 3 == 0) for i, w in enumerate(plain)))]
+    docs = spark.createDataFrame([(i, t, "xx", None) for i, t in made], "doc_id long, text string, lang string, source string")
+    got = by_id(quality_rules.judge_quality(docs))
+    assert not any(got[i]["base_failed"] for i in (900, 901, 902, 903))
+    assert {i for i, r in got.items() if i >= 900 and not r["kept"]} == {900, 901, 902}
+
+
 def test_languages_of_new_texts(small_dir, spark):
     table = spark.read.parquet(f"{small_dir}/documents.parquet")
     got = language_id.document_languages(spark, small_dir).where("held_out").join(table.select("doc_id", "lang"), "doc_id")
