@@ -40,6 +40,10 @@ _SIGN = re.compile(r"[0-9@]")
 _SPACE = re.compile(r"[ \t-\r]")
 _WORD = re.compile(r"[^ \t-\r]+")
 _TRIM = "\"'<>()[]{},;:.!?|"
+_OPENING = "\"'<([{"
+# Groups of digits that make up one number, and what a token must end in to be the first of them.
+_GROUPS = re.compile(r"[0-9]+(?:(?: *[-/()]+ *| +|\.)[0-9]+(?![\w@]))*")
+_NOT_NUMBER = re.compile(r"[^0-9()./+-]")
 # Text looked at for the words before an identifier.
 _LOOK_BACK = 80
 
@@ -83,16 +87,29 @@ def find_by_form(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def _number_end(text: str, start: int, end: int, stop: int) -> int:
+    """Where the number ends whose first groups of digits close the token from ``start`` to ``end``; ``end`` if none do."""
+    first = _back_to(text, end, start, _NOT_NUMBER)
+    digit = re.compile("[0-9]").search(text, first, end)
+    if not digit or (first > start and re.match(r"[\w@]", text[first - 1])):
+        return end
+    return max(end, _GROUPS.match(text, digit.start(), stop).end())
+
+
 def _other_tokens(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[None, int, int]]:
-    """Tokens with a digit or an at sign that no span touches."""
+    """Tokens with a digit or an at sign that no span touches; a number written in several groups is one token."""
     taken = sorted((s, e) for _, s, e in spans)
     at, i = 0, 0
     while found := _SIGN.search(text, at):
         start = _back_to(text, found.start(), at, _SPACE)
         end = space.start() if (space := _SPACE.search(text, found.start())) else len(text)
-        at = end
+        while i < len(taken) and taken[i][1] <= start:
+            i += 1
+        at = end = _number_end(text, start, end, max(end, taken[i][0]) if i < len(taken) else len(text))
         token = text[start:end]
         start, end = end - len(token.lstrip(_TRIM)), start + len(token.rstrip(_TRIM))
+        if text[start - 1 : start] == "(" and text.count(")", start, end) > text.count("(", start, end):
+            start -= 1
         while i < len(taken) and taken[i][1] <= start:
             i += 1
         if start < end and not (i < len(taken) and taken[i][0] < end):
@@ -100,7 +117,7 @@ def _other_tokens(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tupl
 
 
 def _context(text: str, start: int) -> str | None:
-    words = _WORD.findall(text[max(0, start - _LOOK_BACK) : start].lower())
+    words = _WORD.findall(text[max(0, start - _LOOK_BACK) : start].rstrip(_OPENING).lower())
     return " ".join(words[-CONTEXT_WORDS:]) if len(words) >= CONTEXT_WORDS else None
 
 

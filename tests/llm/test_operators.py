@@ -97,6 +97,16 @@ def test_unseen_identifiers_are_found_behind_learnt_words(spark):
     assert masked[100]["text"] == "Now reach me at <email> instead" and masked[101]["text"] is None
 
 
+@pytest.mark.parametrize("number", ["017 555 7713", "(017) 555-7713", "017 / 555 - 7713", "017.555.7713"])
+def test_numbers_in_several_groups_are_masked_whole(spark, number):
+    # The numbers are made up for the test.
+    made = [(i, f"Hello there, please call me at +1 (017) 555-77{i} today") for i in range(10, 18)]
+    made += [(100, f"Now call me at {number}, or ({number}) 3rd floor"), (101, f'Now call me at "{number}" 10.0.0.1')]
+    masked = by_id(pii.mask_personal_data(spark.createDataFrame(made, "doc_id long, text string")))
+    assert masked[100]["text"].startswith("Now call me at <phone>, or (")
+    assert masked[101]["text"] == 'Now call me at "<phone>" <ip>'
+
+
 def test_spelled_words_make_a_distribution(docs, rows, vocabularies):
     model = lm_score.train(docs, F.col("doc_id") != 5, os.path.join(vocabularies, lm_score.VOCABULARY))
     got = by_id(lm_score.score_texts(docs, model))
