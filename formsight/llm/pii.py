@@ -29,6 +29,9 @@ MIN_INSTANCES = 5
 MIN_SHARE = 0.8
 ROUNDS = 3
 CONTEXT_WORDS = 2
+# A learnt value with this many letters and digits names the same thing wherever it stands; a shorter one,
+# such as the 7 of "call me at 7", does so only behind a trusted pattern.
+MIN_SPECIFIC = 6
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _EMAIL_AFTER = re.compile(r"[A-Za-z0-9._%+@-]*")
@@ -36,6 +39,7 @@ _NOT_EMAIL = re.compile(r"[^A-Za-z0-9._%+@-]")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_DIGIT = re.compile(r"[0-9]")
 _SIGN = re.compile(r"[0-9@]")
 _SPACE = re.compile(r"[ \t-\r]")
 _WORD = re.compile(r"[^ \t-\r]+")
@@ -90,7 +94,7 @@ def find_by_form(text: str) -> list[tuple[str, int, int]]:
 def _number_end(text: str, start: int, end: int, stop: int) -> int:
     """Where the number ends whose first groups of digits close the token from ``start`` to ``end``; ``end`` if none do."""
     first = _back_to(text, end, start, _NOT_NUMBER)
-    digit = re.compile("[0-9]").search(text, first, end)
+    digit = _DIGIT.search(text, first, end)
     if not digit or (first > start and re.match(r"[\w@]", text[first - 1])):
         return end
     return max(end, _GROUPS.match(text, digit.start(), stop).end())
@@ -132,7 +136,7 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 forms.append([{"kind": k, "start": s, "end": e} for k, s, e in spans])
                 mentions.append([
                     {"kind": k, "start": s, "end": e, "value": text[s:e], "pattern": c}
-                    for k, s, e in (*spans, *_other_tokens(text, spans)) if (c := _context(text, s))
+                    for k, s, e in (*spans, *_other_tokens(text, spans)) for c in [_context(text, s)]
                 ])
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(forms, _FORMS), pa.array(mentions, _MENTIONS)], ["doc_id", "forms", "mentions"])
 
@@ -143,24 +147,36 @@ _MENTIONS = pa.list_(pa.struct([*_SPAN, ("value", pa.string()), ("pattern", pa.s
 _SCHEMA = "doc_id long, forms array<struct<kind string, start long, end long>>, mentions array<struct<kind string, start long, end long, value string, pattern string>>"
 
 
-def _bootstrap(graph: DataFrame, rounds: int, least: int, share: float) -> DataFrame:
-    """``pattern, kind`` of the trusted patterns.  ``graph`` has each ``pattern, value`` edge once, with the kind known by form."""
-    trusted = None
+def _specific(value: Column) -> Column:
+    return F.length(F.regexp_replace(value, r"[^\p{L}\p{N}]", "")) >= MIN_SPECIFIC
+
+
+def _bootstrap(graph: DataFrame, rounds: int, least: int, share: float) -> tuple[DataFrame, DataFrame]:
+    """``pattern, kind`` of the trusted patterns, and ``value, learnt`` of the specific values that follow them.
+
+    ``graph`` has each ``pattern, value`` edge once, with the kind known by form.
+    """
+    unknown = graph.where(F.col("kind").isNull() & _specific(F.col("value")))
+    learnt = None
     for _ in range(rounds):
-        known = graph
-        if trusted is not None:
-            # What follows a trusted pattern is known wherever it stands.
-            learnt = graph.where("kind is null").join(trusted.withColumnRenamed("kind", "learnt"), "pattern").groupBy("value").agg(F.min("learnt").alias("learnt"))
-            known = graph.join(learnt, "value", "left").select("pattern", "value", F.coalesce("kind", "learnt").alias("kind"))
+        # What follows a trusted pattern is known wherever it stands.
+        known = graph if learnt is None else graph.join(learnt, "value", "left").select("pattern", "value", F.coalesce("kind", "learnt").alias("kind"))
         counts = known.groupBy("pattern").agg(F.count(F.lit(1)).alias("all"), *[F.count_if(F.col("kind") == k).alias(k) for k in KINDS])
         top = F.greatest(*KINDS)
         kind = F.coalesce(*[F.when(F.col(k) == top, F.lit(k)) for k in KINDS])
         trusted = counts.where((top >= least) & (top >= share * F.col("all"))).select("pattern", kind.alias("kind")).checkpoint()
-    return trusted
+        follow = unknown.join(trusted.withColumnRenamed("kind", "learnt"), "pattern").groupBy("value").agg(F.min("learnt").alias("learnt"))
+        if learnt is not None:
+            # A value keeps the kind it was given first, so a pattern once trusted stays so.
+            follow = follow.join(learnt.withColumnRenamed("learnt", "before"), "value", "left").select("value", F.coalesce("before", "learnt").alias("learnt"))
+        learnt = follow.checkpoint()
+    return trusted, learnt
 
 
 def find_personal_data(docs: DataFrame, rounds: int = ROUNDS, least: int = MIN_INSTANCES, share: float = MIN_SHARE) -> DataFrame:
-    """``doc_id, forms, found``: spans known by their form, and those found behind trusted patterns.
+    """``doc_id, forms, found``: spans known by their form, and those found by context.
+
+    The latter stand behind a trusted pattern, or are specific values that do so elsewhere.
 
     A span has a kind, a start and an exclusive end in characters.  NULL and
     empty texts have none; repeated rows are returned once each with the same
@@ -172,9 +188,13 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS, least: int = MIN_I
     docs.select("doc_id", "text").mapInArrow(_mentions, _SCHEMA).write.parquet(folder)
     stored = spark.read.parquet(folder)
     mentions = stored.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*")
-    trusted = _bootstrap(mentions.groupBy("pattern", "value").agg(F.max("kind").alias("kind")), rounds, least, share)
+    graph = mentions.where("pattern is not null").groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
+    trusted, learnt = _bootstrap(graph, rounds, least, share)
+    others = mentions.where("kind is null").drop("kind")
+    specific = others.where(_specific(F.col("value"))).join(learnt.withColumnRenamed("learnt", "kind"), "value")
+    short = others.where(~_specific(F.col("value"))).join(trusted, "pattern")
     found = (
-        mentions.where("kind is null").drop("kind").join(trusted, "pattern")
+        specific.unionByName(short)
         .groupBy("doc_id").agg(F.collect_set(F.struct("kind", "start", "end")).alias("found"))
     )
     return stored.select("doc_id", "forms").join(found, "doc_id", "left").withColumn("found", F.coalesce("found", F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")))

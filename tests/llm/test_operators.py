@@ -107,6 +107,14 @@ def test_numbers_in_several_groups_are_masked_whole(spark, number):
     assert masked[101]["text"] == 'Now call me at "<phone>" <ip>'
 
 
+def test_learnt_identifiers_are_found_wherever_they_stand(spark):
+    # The addresses are made up for the test.
+    made = [(i, f"Hello there, please reach me at user{i}@mail.example today") for i in range(8)]
+    made += [(100, "Now reach me at jo_at_home7 or reach me at 7"), (101, "Ask for jo_at_home7, row 7"), (102, "jo_at_home7")]
+    masked = by_id(pii.mask_personal_data(spark.createDataFrame(made, "doc_id long, text string")))
+    assert [masked[i]["text"] for i in (100, 101, 102)] == ["Now reach me at <email> or reach me at <email>", "Ask for <email>, row 7", "<email>"]
+
+
 def test_spelled_words_make_a_distribution(docs, rows, vocabularies):
     model = lm_score.train(docs, F.col("doc_id") != 5, os.path.join(vocabularies, lm_score.VOCABULARY))
     got = by_id(lm_score.score_texts(docs, model))
