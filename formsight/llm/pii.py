@@ -5,7 +5,8 @@ patterns recognise.  Identifiers written in another form are found by
 bootstrapping.  The recognised ones are seeds.  The words before a seed are a
 lexical pattern ("reach me at"); a pattern is trusted if nearly everything that
 follows it, anywhere in the corpus, is known personal data of one kind.  What
-else follows trusted patterns becomes known, and may raise further patterns.
+else follows trusted patterns becomes known, and may raise further patterns,
+until a round raises none.
 
 Only tokens with a digit or an at sign can be identifiers, so the graph of
 patterns and instances is small next to the texts.
@@ -27,7 +28,7 @@ KINDS = ("email", "ip", "card", "phone")
 # A pattern is trusted with this many different known instances and this share of known ones among its instances.
 MIN_INSTANCES = 5
 MIN_SHARE = 0.8
-ROUNDS = 3
+# The longest pattern in words; every shorter one is tried beside it.
 CONTEXT_WORDS = 2
 # A learnt value with this many letters and digits names the same thing wherever it stands; a shorter one,
 # such as the 7 of "call me at 7", does so only behind a trusted pattern.
@@ -120,13 +121,14 @@ def _other_tokens(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tupl
             yield None, start, end
 
 
-def _context(text: str, start: int) -> str | None:
+def _contexts(text: str, start: int) -> list[str]:
+    """The last word before ``start``, the last two, and so on."""
     words = _WORD.findall(text[max(0, start - _LOOK_BACK) : start].rstrip(_OPENING).lower())
-    return " ".join(words[-CONTEXT_WORDS:]) if len(words) >= CONTEXT_WORDS else None
+    return [" ".join(words[-n:]) for n in range(1, min(len(words), CONTEXT_WORDS) + 1)]
 
 
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document: its spans by form, and everything that may be an identifier with its context."""
+    """One row per document: its spans by form, and everything that may be an identifier with its contexts."""
     for batch in batches:
         for part in slices(batch):
             forms, mentions = [], []
@@ -135,45 +137,48 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 spans = find_by_form(text)
                 forms.append([{"kind": k, "start": s, "end": e} for k, s, e in spans])
                 mentions.append([
-                    {"kind": k, "start": s, "end": e, "value": text[s:e], "pattern": c}
-                    for k, s, e in (*spans, *_other_tokens(text, spans)) for c in [_context(text, s)]
+                    {"kind": k, "start": s, "end": e, "value": text[s:e], "patterns": _contexts(text, s)}
+                    for k, s, e in (*spans, *_other_tokens(text, spans))
                 ])
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(forms, _FORMS), pa.array(mentions, _MENTIONS)], ["doc_id", "forms", "mentions"])
 
 
 _SPAN = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
 _FORMS = pa.list_(pa.struct(_SPAN))
-_MENTIONS = pa.list_(pa.struct([*_SPAN, ("value", pa.string()), ("pattern", pa.string())]))
-_SCHEMA = "doc_id long, forms array<struct<kind string, start long, end long>>, mentions array<struct<kind string, start long, end long, value string, pattern string>>"
+_MENTIONS = pa.list_(pa.struct([*_SPAN, ("value", pa.string()), ("patterns", pa.list_(pa.string()))]))
+_SCHEMA = "doc_id long, forms array<struct<kind string, start long, end long>>, mentions array<struct<kind string, start long, end long, value string, patterns array<string>>>"
 
 
 def _specific(value: Column) -> Column:
     return F.length(F.regexp_replace(value, r"[^\p{L}\p{N}]", "")) >= MIN_SPECIFIC
 
 
-def _bootstrap(graph: DataFrame, rounds: int, least: int, share: float) -> tuple[DataFrame, DataFrame]:
+def _bootstrap(graph: DataFrame, least: int, share: float) -> tuple[DataFrame, DataFrame]:
     """``pattern, kind`` of the trusted patterns, and ``value, learnt`` of the specific values that follow them.
 
     ``graph`` has each ``pattern, value`` edge once, with the kind known by form.
     """
     unknown = graph.where(F.col("kind").isNull() & _specific(F.col("value")))
-    learnt = None
-    for _ in range(rounds):
+    learnt, size = None, 0
+    while True:
         # What follows a trusted pattern is known wherever it stands.
         known = graph if learnt is None else graph.join(learnt, "value", "left").select("pattern", "value", F.coalesce("kind", "learnt").alias("kind"))
         counts = known.groupBy("pattern").agg(F.count(F.lit(1)).alias("all"), *[F.count_if(F.col("kind") == k).alias(k) for k in KINDS])
         top = F.greatest(*KINDS)
         kind = F.coalesce(*[F.when(F.col(k) == top, F.lit(k)) for k in KINDS])
         trusted = counts.where((top >= least) & (top >= share * F.col("all"))).select("pattern", kind.alias("kind")).checkpoint()
+        # Trusted patterns are never lost, so an equal number means the same ones.
+        before, size = size, trusted.count()
+        if learnt is not None and size == before:
+            return trusted, learnt
         follow = unknown.join(trusted.withColumnRenamed("kind", "learnt"), "pattern").groupBy("value").agg(F.min("learnt").alias("learnt"))
         if learnt is not None:
             # A value keeps the kind it was given first, so a pattern once trusted stays so.
             follow = follow.join(learnt.withColumnRenamed("learnt", "before"), "value", "left").select("value", F.coalesce("before", "learnt").alias("learnt"))
         learnt = follow.checkpoint()
-    return trusted, learnt
 
 
-def find_personal_data(docs: DataFrame, rounds: int = ROUNDS, least: int = MIN_INSTANCES, share: float = MIN_SHARE) -> DataFrame:
+def find_personal_data(docs: DataFrame, least: int = MIN_INSTANCES, share: float = MIN_SHARE) -> DataFrame:
     """``doc_id, forms, found``: spans known by their form, and those found by context.
 
     The latter stand behind a trusted pattern, or are specific values that do so elsewhere.
@@ -188,13 +193,16 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS, least: int = MIN_I
     docs.select("doc_id", "text").mapInArrow(_mentions, _SCHEMA).write.parquet(folder)
     stored = spark.read.parquet(folder)
     mentions = stored.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*")
-    graph = mentions.where("pattern is not null").groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
-    trusted, learnt = _bootstrap(graph, rounds, least, share)
+    graph = mentions.select("kind", "value", F.explode("patterns").alias("pattern")).groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
+    trusted, learnt = _bootstrap(graph, least, share)
     others = mentions.where("kind is null").drop("kind")
     specific = others.where(_specific(F.col("value"))).join(learnt.withColumnRenamed("learnt", "kind"), "value")
-    short = others.where(~_specific(F.col("value"))).join(trusted, "pattern")
+    short = (
+        others.where(~_specific(F.col("value"))).withColumn("pattern", F.explode("patterns")).join(trusted, "pattern")
+        .groupBy("doc_id", "start", "end").agg(F.max_by("kind", F.length("pattern")).alias("kind"))
+    )
     found = (
-        specific.unionByName(short)
+        specific.select("doc_id", "kind", "start", "end").unionByName(short)
         .groupBy("doc_id").agg(F.collect_set(F.struct("kind", "start", "end")).alias("found"))
     )
     return stored.select("doc_id", "forms").join(found, "doc_id", "left").withColumn("found", F.coalesce("found", F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")))

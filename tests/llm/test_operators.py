@@ -115,6 +115,19 @@ def test_learnt_identifiers_are_found_wherever_they_stand(spark):
     assert [masked[i]["text"] for i in (100, 101, 102)] == ["Now reach me at <email> or reach me at <email>", "Ask for <email>, row 7", "<email>"]
 
 
+def test_identifiers_behind_one_word_or_many_steps_away_are_found(spark):
+    # The numbers and addresses are made up for the test.
+    made = [(i, f"{story(i, 1)}{i}x Tel: +1 (017) 555-77{i}") for i in range(10, 18)] + [(20, "Tel: desk_phone_9")]
+    # Each pair of words is trusted only once the name behind the pair before it is known.
+    names = ["jo@mail.example", *[f"jo_at_home{k}" for k in range(6)]]
+    for k, pair in enumerate(("ask aa", "try bb", "see cc", "use dd", "get ee", "say ff")):
+        behind = [*[f"user{k}{n}@mail.example" for n in range(4)], names[k], names[k + 1]]
+        made += [(100 + 10 * k + n, f"{pair} {value}") for n, value in enumerate(behind)]
+    masked = by_id(pii.mask_personal_data(spark.createDataFrame(made, "doc_id long, text string")))
+    assert masked[20]["text"] == "Tel: <phone>"
+    assert masked[155]["text"] == "say ff <email>"
+
+
 def test_spelled_words_make_a_distribution(docs, rows, vocabularies):
     model = lm_score.train(docs, F.col("doc_id") != 5, os.path.join(vocabularies, lm_score.VOCABULARY))
     got = by_id(lm_score.score_texts(docs, model))
