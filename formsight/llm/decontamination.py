@@ -4,7 +4,8 @@ Items are grouped by size, in powers of two.  For each size a document is cut
 into overlapping windows about twice as long as an item, so that every passage
 of that length lies whole in one of them and makes up a fair share of it.
 MinHash values shared by an item and a window name the candidates; counting
-the item's word shingles in the document then decides exactly.
+the item's word shingles in the document then decides exactly.  An item too
+short for a shingle is looked up whole.
 
 Documents are read once per block of items and never shuffled.  A block has a
 fixed size, so what each task holds does not grow with the benchmark.
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formsight.llm.text import mix, slices, words_of
+from formsight.llm.text import Words, mix, slices, words_of
 
 SHINGLE_WORDS = 5
 MIN_CONTAINED = 0.75
@@ -32,7 +33,10 @@ _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 class _Index:
-    """Shingle sets of a block of items, and which items have a given MinHash value, by size class."""
+    """Shingle sets of a block of items, and which items have a given MinHash value, by size class.
+
+    ``short`` has, by number of words, the sorted hashes of items without a shingle and their positions.
+    """
 
     def __init__(self, ids: list, texts: pa.Array):
         words = words_of(texts, fold=True)
@@ -45,6 +49,14 @@ class _Index:
             level = int(len(shingles) - 1).bit_length()
             minima = (shingles[:, None] * _FACTORS).min(axis=0)
             entries.setdefault(level, []).append((minima, int(at)))
+        self.short = {}
+        for size in range(1, SHINGLE_WORDS):
+            whole, start = words.windows(size)
+            at = words.owner[start]
+            whole, at = whole[words.counts[at] == size], at[words.counts[at] == size]
+            if len(at):
+                order = np.argsort(whole)
+                self.short[size] = whole[order], at[order]
         self.ids = ids
         self.levels = {}
         for level, found in sorted(entries.items()):
@@ -82,6 +94,17 @@ class _Index:
             level += 1
 
 
+    def short_items(self, words: Words) -> Iterator[tuple[int, int]]:
+        """Each pair of document and short item that stands in it."""
+        for size, (keys, items) in self.short.items():
+            hashes, first = words.windows(size)
+            hit = np.isin(hashes, keys)
+            held = np.unique(np.stack([words.owner[first[hit]].astype(np.uint64), hashes[hit]], axis=1), axis=0)
+            low, high = np.searchsorted(keys, held[:, 1], "left"), np.searchsorted(keys, held[:, 1], "right")
+            for doc, a, b in zip(held[:, 0], low, high, strict=True):
+                yield from ((int(doc), int(item)) for item in items[a:b])
+
+
 def _within(counts: np.ndarray) -> np.ndarray:
     """0, 1, ... for each of ``counts``."""
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -106,6 +129,10 @@ def _search(index: _Index, least: float):
                         docs.append(ids[doc].as_py())
                         items.append(index.ids[item])
                         shares.append(share)
+                for doc, item in index.short_items(words):
+                    docs.append(ids[doc].as_py())
+                    items.append(index.ids[item])
+                    shares.append(1.0)
             yield pa.record_batch({"doc_id": pa.array(docs, pa.int64()), "item_id": pa.array(items, pa.int64()), "contained": pa.array(shares, pa.float64())})
 
     return search
@@ -114,9 +141,10 @@ def _search(index: _Index, least: float):
 def contaminated(docs: DataFrame, items: DataFrame, least: float = MIN_CONTAINED) -> DataFrame:
     """``doc_id, item_id, contained``: documents that hold at least ``least`` of an item's word shingles.
 
-    Upper and lower case A-Z are alike.  Items of fewer than five words, and
-    NULL ones, are never found; NULL and short documents hold nothing; repeated
-    rows on either side are reported each.  Other columns are ignored.
+    Upper and lower case A-Z are alike.  Items of fewer than five words have to
+    stand there whole; NULL and empty ones are never found; NULL and empty
+    documents hold nothing; repeated rows on either side are reported each.
+    Other columns are ignored.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")

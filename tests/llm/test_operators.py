@@ -59,9 +59,9 @@ def test_similar_documents_share_a_component(docs, rows):
 
 def test_benchmark_items_are_found_in_long_documents(spark, docs, rows):
     long = rows[12][1].split()
-    items = [(1, " ".join(long[3000:3040]).upper()), (2, story(77, 40)), (3, "one two"), (4, None), (5, " ".join(long[5:18]))]
+    items = [(1, " ".join(long[3000:3040]).upper()), (2, story(77, 40)), (3, "one two"), (4, None), (5, " ".join(long[5:18])), (6, "5678"), (7, "two one"), (8, "")]
     found = decontamination.contaminated(docs, spark.createDataFrame(items, "item_id long, text string"))
-    assert sorted((r["doc_id"], r["item_id"], r["contained"]) for r in found.collect()) == [(12, 1, 1.0), (12, 5, 1.0)]
+    assert sorted((r["doc_id"], r["item_id"], r["contained"]) for r in found.collect()) == [(9, 3, 1.0), (10, 3, 1.0), (11, 6, 1.0), (12, 1, 1.0), (12, 5, 1.0)]
 
 
 def test_tokens_come_back_from_files_in_order(spark, docs, rows, vocabularies, tmp_path):
