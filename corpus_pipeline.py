@@ -16,6 +16,16 @@ from formsight.session import work_dir
 LEAST_LANGUAGE_SCORE = 0.4
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the id as ``_id``, and in ``doc_id`` a key from the text, above ordinary ids, where there is none."""
+    own = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62))
+    return docs.withColumns({"_id": F.col("doc_id"), "doc_id": F.coalesce("doc_id", own)})
+
+
+def _with_ids(keyed: DataFrame, columns: list[str]) -> DataFrame:
+    return keyed.withColumn("doc_id", F.col("_id")).select(columns)
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those in no known language."""
     model = language_id.train(docs, F.lit(True))
@@ -25,21 +35,26 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = jaccard_join.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates, once if it was delivered repeatedly.
+
+    Documents without an id are compared too, and give way to those with one.
+    """
+    keyed = _keyed(docs)
+    first = jaccard_join.near_duplicates(keyed).where("doc_id = component_id").select("doc_id").distinct()
+    return _with_ids(keyed.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]), docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = decontamination.contaminated(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    leaks = decontamination.contaminated(keyed, items).select("doc_id").distinct()
+    return _with_ids(keyed.join(leaks, "doc_id", "left_anti"), docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    return pii.mask_personal_data(docs)
+    return _with_ids(pii.mask_personal_data(_keyed(docs)), docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

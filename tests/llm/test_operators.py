@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from formsight.llm import (
     decontamination,
     jaccard_join,
@@ -187,6 +188,17 @@ def test_misspelt_insults_score_like_insults(spark):
     assert got[0]["score"] < 0.5 < got[1]["score"] and got[2]["score"] == got[3]["score"]
 
 
+def test_repeated_rows_and_rows_without_an_id_pass_the_stages_once(spark, tmp_path):
+    # The address is made up for the test.
+    leak = story(5, 30)
+    texts = [(1, story(1, 60)), (1, story(1, 60)), (2, story(1, 60)), (None, story(1, 60)), (None, story(2, 60) + " jo@mail.example"), (None, f"{story(3, 60)} {leak}")]
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    for stage in (corpus_pipeline.one_of_each_group, corpus_pipeline.without_benchmark, corpus_pipeline.without_personal_data):
+        docs = stage(spark, docs, str(tmp_path))
+    assert {tuple(r) for r in docs.collect()} == {(1, story(1, 60)), (None, story(2, 60) + " <email>")} and docs.count() == 2
+
+
 def test_empty_tables(spark, empty, vocabularies, tmp_path):
     items = spark.createDataFrame([(1, story(1, 20))], "item_id long, text string")
     file = os.path.join(vocabularies, lm_score.VOCABULARY)
