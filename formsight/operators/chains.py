@@ -50,8 +50,9 @@ def next_after(queries: DataFrame, events: DataFrame, width: int = DEFAULT_BUCKE
     ``queries`` has ``key`` and ``t`` plus any other columns, which are passed
     through; ``events`` has ``eid, key, t`` with event times unique.  Returns
     every query row with ``next_eid`` added (NULL when no later event exists;
-    NULL keys never match).
+    NULL keys never match).  An id may be of any type.
     """
+    no_id = F.lit(None).cast(events.schema["eid"].dataType)
     qcols = [c for c in queries.columns if c not in ("key", "t")]
     bucket = F.floor(F.col("t") / F.lit(width)).cast("bigint")
     keyed = queries.where(F.col("key").isNotNull())
@@ -69,7 +70,7 @@ def next_after(queries: DataFrame, events: DataFrame, width: int = DEFAULT_BUCKE
     firsts = events.where(F.col("key").isNotNull()).groupBy("key", bucket.alias("_b")).agg(
         F.min_by("eid", "t").alias("_first"))
     bucket_rows = open_queries.select("key", "_b").distinct().select(
-        "key", "_b", F.col("_b").alias("_t"), F.lit(0).alias("_is_event"), F.lit(None).cast("bigint").alias("_first")
+        "key", "_b", F.col("_b").alias("_t"), F.lit(0).alias("_is_event"), no_id.alias("_first")
     ).unionByName(firsts.select("key", "_b", F.col("_b").alias("_t"), F.lit(1).alias("_is_event"), "_first"))
     later = (
         bucket_rows.withColumn("_next", _last_before(F.col("_first"), ["key"]))
@@ -78,7 +79,7 @@ def next_after(queries: DataFrame, events: DataFrame, width: int = DEFAULT_BUCKE
     )
     resolved = join_unique(open_queries, later, ["key", "_b"], "left", hot_key_rows)
     out_cols = [*qcols, "key", F.col("_t").alias("t"), F.col("_next").alias("next_eid")]
-    no_key = queries.where(F.col("key").isNull()).select(*qcols, "key", "t", F.lit(None).cast("bigint").alias("next_eid"))
+    no_key = queries.where(F.col("key").isNull()).select(*qcols, "key", "t", no_id.alias("next_eid"))
     return found.select(*out_cols).unionByName(resolved.select(*out_cols)).unionByName(no_key)
 
 

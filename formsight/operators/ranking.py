@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formsight.session import work_dir
+from formsight.sources.tables import save_table
+
 
 def score_order(score: str, descending: bool) -> Column:
     """Highest first with NULL last, or lowest first with NULL first."""
@@ -61,3 +64,22 @@ def top_k_per_group(
     window = Window.partitionBy(*group).orderBy(*order)
     ranked = df.withColumn(position, F.dense_rank().over(window)).where(F.col(position) <= k)
     return ranked.dropDuplicates()
+
+
+def running_total(df: DataFrame, order: Sequence[str], value: str | int = 1, alias: str = "position") -> DataFrame:
+    """``df`` with the sum of ``value`` over every row up to and including its own, in ascending ``order``.
+
+    Without a ``value`` this numbers the rows from 1.  ``order`` should tell any
+    two rows apart.  The rows are stored in ranges, each range is summed by its
+    own task, and only one total per range meets the others, so the whole table
+    is never in one window.
+    """
+    spark = df.sparkSession
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    stored = save_table(ranges, work_dir(spark, "ranges"))
+    amount = F.lit(value) if isinstance(value, int) else F.col(value)
+    earlier = Window.partitionBy(F.lit(0)).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per writing task.
+    starts = stored.groupBy("_range").agg(F.sum(amount).alias("_sum")).select("_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return stored.join(F.broadcast(starts), "_range").withColumn(alias, F.col("_start") + F.sum(amount).over(within)).drop("_range", "_start")
