@@ -15,6 +15,7 @@ password change absorbs it or a delete ends it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,15 +48,15 @@ def _rename_runs(renames: DataFrame, hot_key_rows: int | None) -> tuple[list[Dat
     return leaps, state.select("id", "stop")
 
 
-def _absorbed(resets: DataFrame) -> DataFrame:
-    """``id, n``: how many rows each password change is applied to.
+def _rows_reaching(events: DataFrame) -> DataFrame:
+    """``id, n``: how many rows each event is applied to.
 
-    ``resets`` has the rows that reach each one first, ``n``, and the change
-    that absorbs them next, ``jump``.
+    ``events`` has the rows that meet each one first, ``n``, and the event that
+    they all meet next, ``jump``.
     """
-    state = resets.checkpoint()
+    state = events.checkpoint()
     while not (moving := state.where(F.col("jump").isNotNull())).isEmpty():
-        # Before round k, n covers the changes up to 2**k - 1 steps back and jump leads 2**k steps on.
+        # Before round k, n covers the events up to 2**k - 1 steps back and jump leads 2**k steps on.
         arriving = moving.groupBy(F.col("jump").alias("id")).agg(F.sum("n").alias("_n"))
         ahead = state.select(F.col("id").alias("jump"), F.col("jump").alias("_jump"))
         state = state.join(arriving, "id", "left").join(ahead, "jump", "left").select(
@@ -107,7 +108,7 @@ def credential_changes(accounts: DataFrame, requests: DataFrame, hot_key_rows: i
     ended = join_unique(holdings, runs.withColumnRenamed("id", "first_move"), ["first_move"], "left", hot_key_rows).withColumn("stop", F.coalesce("stop", ends_in))
     is_reset = F.col("kind") == "set_password"
     reached = ended.where(~is_reset & F.col("stop").isNotNull()).groupBy(F.col("stop").alias("id")).agg(F.sum("n").alias("n"))
-    sizes = _absorbed(
+    sizes = _rows_reaching(
         ended.where(is_reset).select(F.col("t").alias("id"), F.col("stop").alias("jump")).join(reached, "id", "left")
         .select("id", F.coalesce("n", F.lit(0)).alias("n"), "jump"))
     sized = holdings.where(~is_reset).unionByName(
@@ -125,19 +126,44 @@ def credential_changes(accounts: DataFrame, requests: DataFrame, hot_key_rows: i
     return spans.select(*CREDENTIALS, F.inline(both)).where(F.col("at").isNotNull()).groupBy(*CREDENTIALS, "at").agg(F.sum("change").alias("change"))
 
 
-def counts_at(tries: DataFrame, changes: DataFrame, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
-    """``tries`` with ``match_count``: the sum of the changes of its credentials up to and including its ``at``.
+def daily_size_changes(accounts: DataFrame, requests: DataFrame, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+                       bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """``day, added, removed``: rows that the requests of each UTC day add to and remove from one account table.
+
+    Requests apply as in :func:`credential_changes`, to ``accounts`` with a ``username``.
+    """
+    ensure_checkpoint_dir(accounts.sparkSession)
+    action = F.col("action")
+    checked = with_status(requests).withColumn("day", F.to_date("requested_at"))
+    signup = (action == "signup") & (F.col("status") == "ok")
+    moves = (action == "rename") & F.col("new_username").isNotNull()
+    acting = checked.where(signup | (F.col("username").isNotNull() & (moves | (action == "delete"))))
+    numbered = running_total(acting, ["requested_at", "request_id"], alias="t").select("t", "day", "action", "username", "new_username")
+    events = numbered.where(action != "signup")
+    stored = accounts.groupBy(F.col("username").alias("key")).agg(F.count(F.lit(1)).alias("n")).select(F.lit(0).cast("long").alias("t"), F.lit("stored").alias("action"), "key", "n")
+    made = numbered.where(action != "delete").select("t", "action", F.col("new_username").alias("key"), F.when(action == "signup", 1).otherwise(0).cast("long").alias("n"))
+    states = next_after(stored.unionByName(made), events.select(F.col("t").alias("eid"), F.col("username").alias("key"), "t"), bucket_width, hot_key_rows).checkpoint()
+    first = states.where(action != "rename").groupBy(F.col("next_eid").alias("t")).agg(F.sum("n").alias("n"))
+    onward = states.where(action == "rename").select("t", F.col("next_eid").alias("jump"))
+    reached = _rows_reaching(events.select("t").join(first, "t", "left").join(onward, "t", "left").select(F.col("t").alias("id"), F.coalesce("n", F.lit(0)).alias("n"), "jump"))
+    removed = events.where(action == "delete").join(reached.withColumnRenamed("id", "t"), "t").groupBy("day").agg(F.sum("n").alias("removed"))
+    return checked.groupBy("day").agg(F.count_if(signup).alias("added")).join(removed, "day", "left").select("day", "added", F.coalesce("removed", F.lit(0)).alias("removed"))
+
+
+def counts_at(tries: DataFrame, changes: DataFrame, on: Sequence[str] = CREDENTIALS, alias: str = "match_count",
+              hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """``tries`` with the sum of each ``change`` of the same ``on`` up to and including its ``at``.
 
-    Tries with a NULL name or password count 0.
+    Tries with a NULL in ``on`` count 0.
     """
-    keys, others = [*CREDENTIALS, "hour"], [c for c in tries.columns if c not in (*CREDENTIALS, "at")]
-    whole = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in CREDENTIALS])
+    keys, others = [*on, "hour"], [c for c in tries.columns if c not in (*on, "at")]
+    whole = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in on])
     asked = tries.where(whole).withColumns({"change": F.lit(0).cast("long"), "asked": F.lit(True)})
     rows = asked.unionByName(changes.withColumn("asked", F.lit(False)), allowMissingColumns=True).withColumn("hour", F.date_trunc("hour", "at"))
     # A range takes in all rows of the same time.
     so_far = F.sum("change").over(Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow))
     in_hour = rows.withColumn("so_far", so_far).where("asked").select(*others, *keys, "at", "so_far")
-    earlier = Window.partitionBy(*CREDENTIALS).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*on).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     before = rows.groupBy(*keys).agg(F.sum("change").alias("change")).select(*keys, F.sum("change").over(earlier).alias("before"))
-    counted = join_unique(in_hour, before, keys, "left", hot_key_rows).withColumn("match_count", F.col("so_far") + F.coalesce("before", F.lit(0)))
-    return counted.select(*tries.columns, "match_count").unionByName(tries.where(~whole).withColumn("match_count", F.lit(0).cast("long")))
+    counted = join_unique(in_hour, before, keys, "left", hot_key_rows).withColumn(alias, F.col("so_far") + F.coalesce("before", F.lit(0)))
+    return counted.select(*tries.columns, alias).unionByName(tries.where(~whole).withColumn(alias, F.lit(0).cast("long")))

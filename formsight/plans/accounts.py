@@ -15,13 +15,15 @@ tables; the tests run it in DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formsight.operators import accounts as acc
 from formsight.operators.chains import DEFAULT_BUCKET_WIDTH, next_after, resolve_chains
 from formsight.operators.counting import count_where
+from formsight.operators.history import daily_size_changes
 from formsight.operators.joins import DEFAULT_HOT_KEY_ROWS, join_unique
+from formsight.operators.overlap import sharing_owners
 from formsight.session import work_dir
 from formsight.sources.tables import read_table, save_table
 
@@ -377,6 +379,21 @@ FROM user_accounts WHERE username IS NOT NULL GROUP BY username HAVING count(*)
 """
 
 
+def shared_password_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per username, how many other names have a stored password in common with it; those with none are absent."""
+    users = read_table(spark, tables_dir, USERS).where(F.col("password") != "")
+    shared = sharing_owners(users.select(F.col("username").alias("owner"), F.col("password").alias("item")))
+    return shared.select(F.col("owner").alias("username"), F.col("sharing").alias("sharing_usernames"))
+
+
+SHARED_PASSWORD_ACCOUNTS_SQL = """
+WITH held AS (SELECT DISTINCT username, password FROM user_accounts WHERE username IS NOT NULL AND password <> '')
+SELECT a.username, count(DISTINCT b.username) AS sharing_usernames
+FROM held a JOIN held b ON a.password = b.password AND a.username <> b.username
+GROUP BY a.username
+"""
+
+
 # --- requests applied one after another ---------------------------------------------------
 
 def resolve_rename_chains_of(accounts: DataFrame, requests: DataFrame,
@@ -470,3 +487,18 @@ def replay_requests_sequential(spark: SparkSession, tables_dir: str) -> DataFram
     """Replay user requests one by one in request order and store the final table."""
     new_table = replay_requests_of(_accounts(spark, tables_dir, "user"), _requests_once(spark, tables_dir, "user"))
     return _store(spark, new_table, "user_accounts_replayed")
+
+
+def account_growth_of(accounts: DataFrame, requests: DataFrame, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+                      bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """``day, added, removed, accounts`` for each day with requests, ``accounts`` being the rows left at its end."""
+    days = daily_size_changes(accounts, acc.requests_once(requests), hot_key_rows, bucket_width)
+    # One row per day.
+    so_far = F.sum(F.col("added") - F.col("removed")).over(Window.partitionBy(F.lit(0)).orderBy("day"))
+    return days.select("day", "added", "removed", (so_far + F.lit(accounts.count())).alias("accounts"))
+
+
+def user_account_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow the size of the user account table day by day, with requests applied one after another."""
+    requests = _requests(spark, tables_dir, "user").select("request_id", "requested_at", "action", "username", "new_username", "new_password", "confirmation")
+    return account_growth_of(_accounts(spark, tables_dir), requests)

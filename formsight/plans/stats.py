@@ -22,6 +22,7 @@ from formsight.functions.values import FLAT_COLUMNS, STAT_COLUMNS, strict_int
 from formsight.operators.counting import count_by
 from formsight.operators.joins import DEFAULT_HOT_KEY_ROWS, join_unique
 from formsight.operators.ranking import rank_by, score_order, top_k_per_group
+from formsight.operators.skyline import unbeaten_vectors
 from formsight.operators.sketches import approx_distinct, approx_percentiles, heavy_hitters
 from formsight.sources.tables import read_forms, read_table
 
@@ -557,3 +558,57 @@ SELECT type1 AS primary_type, count(*) AS base_forms, round(avg(total), 2) AS me
        max(total) AS max_total
 FROM forms WHERE variation IS NULL AND total IS NOT NULL
 GROUP BY type1 ORDER BY mean_total DESC, primary_type ASC NULLS FIRST""")
+
+
+# --- comparisons over the whole catalog ---------------------------------------
+
+def unbeaten_base_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base forms that no other base form outclasses across all six stats, each name and stats once."""
+    base = read_table(spark, tables_dir, FORMS_TABLE).where(is_base()).select("name", *STAT_COLUMNS)
+    return base.distinct().join(unbeaten_vectors(base, STAT_COLUMNS), list(STAT_COLUMNS), "left_semi").select("name", *STAT_COLUMNS)
+
+
+UNBEATEN_BASE_FORMS_SQL = """
+WITH base AS (
+  SELECT DISTINCT name, hp, attack, defense, specialatk, specialdef, speed FROM species_forms
+  WHERE variation IS NULL AND hp + attack + defense + specialatk + specialdef + speed IS NOT NULL)
+SELECT * FROM base a WHERE NOT EXISTS (
+  SELECT 1 FROM base b
+  WHERE b.hp >= a.hp AND b.attack >= a.attack AND b.defense >= a.defense
+    AND b.specialatk >= a.specialatk AND b.specialdef >= a.specialdef AND b.speed >= a.speed
+    AND (b.hp > a.hp OR b.attack > a.attack OR b.defense > a.defense
+         OR b.specialatk > a.specialatk OR b.specialdef > a.specialdef OR b.speed > a.speed))
+"""
+
+# The levels of the overview and the columns that each one groups by.
+OVERVIEW_LEVELS = {
+    "all": [], "type": ["type1"], "type_pair": ["type1", "type2"], "label": ["variation"], "type_label": ["type1", "variation"],
+}
+
+
+def entity_counts_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct entities in all, and by type, type pair, variant label, and type with label.
+
+    One pass over the table serves all levels, and names are counted in two
+    steps, so a type that most entities have is spread over many tasks.
+    """
+    columns = ["type1", "type2", "variation"]
+    forms = read_table(spark, tables_dir, FORMS_TABLE).where(F.col("name").isNotNull())
+    grouped = forms.groupingSets([[F.col(c) for c in level] for level in OVERVIEW_LEVELS.values()], *columns).agg(
+        F.grouping_id(*columns).alias("id"), F.count_distinct("name").alias("entities"))
+    # A grouping id has a bit for each column that a level leaves out.
+    ids = {sum(1 << (2 - i) for i, c in enumerate(columns) if c not in level): name for name, level in OVERVIEW_LEVELS.items()}
+    level = F.coalesce(*[F.when(F.col("id") == i, F.lit(name)) for i, name in ids.items()])
+    return grouped.where("entities > 0").select(
+        level.alias("level"), F.col("type1").alias("primary_type"), F.col("type2").alias("secondary_type"), "variation", "entities")
+
+
+ENTITY_COUNTS_OVERVIEW_SQL = """
+WITH forms AS (SELECT name, type1, type2, variation FROM species_forms WHERE name IS NOT NULL)
+SELECT 'all' AS level, NULL::VARCHAR AS primary_type, NULL::VARCHAR AS secondary_type, NULL::VARCHAR AS variation,
+       count(DISTINCT name) AS entities FROM forms HAVING count(*) > 0
+UNION ALL SELECT 'type', type1, NULL, NULL, count(DISTINCT name) FROM forms GROUP BY type1
+UNION ALL SELECT 'type_pair', type1, type2, NULL, count(DISTINCT name) FROM forms GROUP BY type1, type2
+UNION ALL SELECT 'label', NULL, NULL, variation, count(DISTINCT name) FROM forms GROUP BY variation
+UNION ALL SELECT 'type_label', type1, NULL, variation, count(DISTINCT name) FROM forms GROUP BY type1, variation
+"""

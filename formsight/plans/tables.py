@@ -80,36 +80,37 @@ def overwrite_table(spark: SparkSession, rows: DataFrame, table: str) -> None:
         _in_table_order(spark, rows, table).write.insertInto(table, overwrite=True)
 
 
-def _clustered(rows: DataFrame) -> DataFrame:
-    """Range-partition by (total, name) into the session's shuffle parallelism.
+def _clustered(rows: DataFrame, tasks: int | None) -> DataFrame:
+    """Range-partition by (total, name) into one range per writing task.
 
     The count is explicit so adaptive execution keeps every writing task: a
     partitioned and bucketed write produces many files, and merging the
-    writers into a few tasks would serialise their creation.
+    writers into a few tasks would serialise their creation.  Choose ``tasks`` by
+    the size of the table, some 256 MB each; the default is the session's
+    shuffle parallelism.
     """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(parts, "total", "name")
+    return rows.repartitionByRange(tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "total", "name")
 
 
-def overwrite_layout(spark: SparkSession, rows: DataFrame, table: str) -> None:
+def overwrite_layout(spark: SparkSession, rows: DataFrame, table: str, tasks: int | None = None) -> None:
     """Replace every partition of the laid-out ``table`` with ``rows``."""
     with partition_overwrite_mode(spark, "static"):
-        _in_table_order(spark, _clustered(rows), table).write.insertInto(table, overwrite=True)
+        _in_table_order(spark, _clustered(rows, tasks), table).write.insertInto(table, overwrite=True)
 
 
-def overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str) -> None:
+def overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str, tasks: int | None = None) -> None:
     """Replace only the partitions of ``table`` that ``rows`` has totals for.
 
     Partitions whose total does not occur in ``rows`` stay as they are.
     """
     with partition_overwrite_mode(spark, "dynamic"):
-        _in_table_order(spark, _clustered(rows), table).write.insertInto(table, overwrite=True)
+        _in_table_order(spark, _clustered(rows, tasks), table).write.insertInto(table, overwrite=True)
 
 
-def write_layout(rows: DataFrame, table: str, location: str, buckets: int = BUCKETS) -> None:
+def write_layout(rows: DataFrame, table: str, location: str, buckets: int = BUCKETS, tasks: int | None = None) -> None:
     """Store conformed rows as a new catalog table partitioned by total and bucketed by name."""
     (
-        _clustered(rows).select(*LAYOUT_COLUMNS).write.format("parquet")
+        _clustered(rows, tasks).select(*LAYOUT_COLUMNS).write.format("parquet")
         .partitionBy("total")
         .bucketBy(buckets, "name")
         .option("path", location)
@@ -123,7 +124,7 @@ def read_flat_order(spark: SparkSession, table: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, conformed: DataFrame, flat_table: str, layout_table: str,
-           root: str) -> DataFrame:
+           root: str, tasks: int | None = None) -> DataFrame:
     """Load conformed rows into the flat table, then the laid-out table from it.
 
     Both tables are created when missing and fully replaced otherwise, so a
@@ -134,7 +135,7 @@ def ingest(spark: SparkSession, conformed: DataFrame, flat_table: str, layout_ta
     create_flat_table(spark, flat_table, f"{root}/flat")
     create_layout_table(spark, layout_table, f"{root}/layout")
     overwrite_table(spark, conformed, flat_table)
-    overwrite_layout(spark, spark.table(flat_table), layout_table)
+    overwrite_layout(spark, spark.table(flat_table), layout_table, tasks)
     return read_flat_order(spark, layout_table)
 
 
@@ -142,10 +143,13 @@ def _fresh_tables(spark: SparkSession, label: str) -> tuple[str, str, str]:
     return unique_name(f"{label}_flat"), unique_name(f"{label}_layout"), work_dir(spark, label)
 
 
-def ingest_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the delivered stats rows into typed flat and laid-out tables; return the laid-out one."""
+def ingest_forms(spark: SparkSession, tables_dir: str, tasks: int | None = None) -> DataFrame:
+    """Load the delivered stats rows into typed flat and laid-out tables; return the laid-out one.
+
+    ``tasks`` write the laid-out table, each some neighbouring totals.
+    """
     flat, layout, root = _fresh_tables(spark, "forms")
-    return ingest(spark, read_forms(spark, tables_dir), flat, layout, root)
+    return ingest(spark, read_forms(spark, tables_dir), flat, layout, root, tasks)
 
 
 CONFORMED_FORMS_SQL = """

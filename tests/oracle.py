@@ -29,6 +29,8 @@ def _norm(value):
         return value
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)
+    if isinstance(value, list):
+        return tuple(_norm(v) for v in value)
     return value
 
 

@@ -9,6 +9,7 @@ from random import Random
 import pytest
 
 from formsight.plans import logins
+from formsight.plans.accounts import account_growth_of
 from formsight.sources.tables import read_table
 
 START = datetime(2026, 1, 1)
@@ -85,3 +86,38 @@ def test_no_requests_and_no_accounts(spark, odd_dir):
     assert check(attempts, accounts, requests.limit(0)) > 100
     check(attempts.limit(50), accounts.limit(0), requests)
     assert logins.match_logins_at_attempt_time_of(attempts.limit(0), accounts, requests).count() == 0
+
+
+def growth(accounts: list, requests: list) -> list[tuple]:
+    """Days with requests, and the rows added, removed and left on each."""
+    names, days = Counter(a["username"] for a in accounts), {}
+    for _, r in sorted({(r["requested_at"], r["request_id"]): r for r in requests}.items()):
+        day = days.setdefault(r["requested_at"].date(), [0, 0, 0])
+        if r["action"] == "signup" and r["new_password"] and r["new_password"] == r["confirmation"]:
+            names[r["new_username"]] += 1
+            day[0] += 1
+        elif r["username"] is not None and r["action"] == "delete":
+            day[1] += names.pop(r["username"], 0)
+        elif r["username"] is not None and r["action"] == "rename" and r["new_username"] is not None:
+            moved = names.pop(r["username"], 0)
+            names[r["new_username"]] += moved
+        day[2] = names.total()
+    return sorted((d, *n) for d, n in days.items())
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_growth_of_delivered_accounts(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    accounts, requests = read_table(spark, tables_dir, "user_accounts"), read_table(spark, tables_dir, "account_requests").where("target = 'user'")
+    got = account_growth_of(accounts, requests).collect()
+    assert sorted(map(tuple, got)) == growth(accounts.collect(), requests.collect())
+
+
+def test_growth_with_merging_names(spark):
+    # Made-up requests on few names, so that deletes remove rows gathered by many renames.
+    random = Random(7)
+    pick = lambda: random.choice(["a", "b", "c", "d", None])
+    requests = [(i, START + timedelta(hours=random.randrange(400)), "user", random.choice(["signup", "signup", "rename", "rename", "delete", "set_password"]), pick(), pick(), "x", random.choice(["x", "y"])) for i in range(300)]
+    accounts = spark.createDataFrame([(pick(),) for _ in range(30)], "username string")
+    table = spark.createDataFrame([*requests, *requests[:20]], REQUESTS)
+    assert sorted(map(tuple, account_growth_of(accounts, table, bucket_width=16).collect())) == growth(accounts.collect(), table.collect())

@@ -53,6 +53,20 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     assert back == [tuple(r) for r in df.collect()]
 
 
+def test_part_files_are_read_by_number(spark, tmp_path):
+    names = ["part-99999-x-c000", "part-100000-x-c000", "part-100000-x-c999", "part-100000-x-c1000"]
+    for i, name in enumerate(names):
+        (tmp_path / f"{name}.csv").write_text(f"b,{i}\na,{i}\n", encoding="utf-8")
+    back = [tuple(r) for r in read_csv_in_order(spark, str(tmp_path), "name string, total int").collect()]
+    assert back == [(n, i) for i in range(len(names)) for n in "ba"]
+
+
+def test_layout_is_written_by_the_given_number_of_tasks(spark, odd_dir, tmp_path):
+    tables.write_layout(stats.read_forms(spark, odd_dir), "t_tasks", str(tmp_path / "t"), tasks=3)
+    files = {os.path.basename(f) for f in spark.table("t_tasks").inputFiles()}
+    assert {f.split("-")[1] for f in files} == {"00000", "00001", "00002"}
+
+
 def test_stats_csv_binds_by_position(spark, tmp_path):
     path = tmp_path / "delivery.csv"
     path.write_text(
