@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from formsight.functions.values import FLAT_COLUMNS, STAT_COLUMNS, strict_int
 from formsight.operators.counting import count_by
 from formsight.operators.joins import DEFAULT_HOT_KEY_ROWS, join_unique
+from formsight.operators.nearest import nearest_labels
 from formsight.operators.ranking import rank_by, score_order, top_k_per_group
-from formsight.operators.skyline import unbeaten_vectors
 from formsight.operators.sketches import approx_distinct, approx_percentiles, heavy_hitters
+from formsight.operators.skyline import unbeaten_vectors
 from formsight.sources.tables import read_forms, read_table
 
 FORMS_TABLE = "species_forms"
@@ -580,6 +581,27 @@ SELECT * FROM base a WHERE NOT EXISTS (
          OR b.specialatk > a.specialatk OR b.specialdef > a.specialdef OR b.speed > a.speed))
 """
 
+
+def similar_base_forms(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For each entity, the ``k`` others whose base forms have the most similar six stats."""
+    base = read_table(spark, tables_dir, FORMS_TABLE).where(is_base())
+    return nearest_labels(base, "name", STAT_COLUMNS, k).select(
+        F.col("label").alias("name"), "position", F.col("near").alias("similar_name"), "difference")
+
+
+SIMILAR_BASE_FORMS_SQL = """
+WITH base AS (
+  SELECT DISTINCT name, hp, attack, defense, specialatk, specialdef, speed FROM species_forms
+  WHERE variation IS NULL AND name IS NOT NULL AND hp + attack + defense + specialatk + specialdef + speed IS NOT NULL),
+apart AS (
+  SELECT a.name, b.name AS similar_name,
+         min(abs(a.hp - b.hp) + abs(a.attack - b.attack) + abs(a.defense - b.defense) + abs(a.specialatk - b.specialatk)
+             + abs(a.specialdef - b.specialdef) + abs(a.speed - b.speed)) AS difference
+  FROM base a JOIN base b ON a.name <> b.name GROUP BY ALL)
+SELECT name, row_number() OVER (PARTITION BY name ORDER BY difference, similar_name) AS position, similar_name, difference
+FROM apart QUALIFY position <= 5
+"""
+
 # The levels of the overview and the columns that each one groups by.
 OVERVIEW_LEVELS = {
     "all": [], "type": ["type1"], "type_pair": ["type1", "type2"], "label": ["variation"], "type_label": ["type1", "variation"],

@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from formsight.operators.nearest import nearest_labels
 from formsight.operators.overlap import sharing_owners
 from formsight.operators.ranking import running_total
 from formsight.operators.skyline import unbeaten_vectors
@@ -16,6 +17,7 @@ from tests.oracle import assert_same
 CASES = [
     (accounts.shared_password_accounts, accounts.SHARED_PASSWORD_ACCOUNTS_SQL),
     (stats.unbeaten_base_forms, stats.UNBEATEN_BASE_FORMS_SQL),
+    (stats.similar_base_forms, stats.SIMILAR_BASE_FORMS_SQL),
     (stats.entity_counts_overview, stats.ENTITY_COUNTS_OVERVIEW_SQL),
     (deliveries.form_delivery_changes, deliveries.FORM_DELIVERY_CHANGES_SQL),
     (deliveries.ranking_moves, deliveries.RANKING_MOVES_SQL),
@@ -55,3 +57,18 @@ def test_running_total_over_many_ranges(spark):
     got = running_total(df.repartition(9), ["k"], "k", "total").collect()
     assert {r["k"]: r["total"] for r in got} == {k: k * (k + 1) // 2 for k in range(1000)}
     assert running_total(df.limit(0), ["k"]).count() == 0
+
+
+def test_nearest_labels_over_many_cells(spark):
+    # Few places, labels with many points, and ties.
+    rows = np.random.default_rng(6).integers(0, 9, (400, 3)).tolist()
+    points = [(f"n{i % 90:02}" if i > 100 else "many", *r) for i, r in enumerate(rows)]
+    names, want = sorted({p[0] for p in points}), []
+    by_name = {n: np.array([p[1:] for p in points if p[0] == n]) for n in names}
+    for a in names:
+        apart = sorted((int(np.abs(by_name[a][:, None] - by_name[b][None]).sum(axis=2).min()), b) for b in names if b != a)
+        want += [(a, i + 1, b, d) for i, (d, b) in enumerate(apart[:4])]
+    df = spark.createDataFrame([*points, *points[:20], (None, 1, 1, 1), ("n01", None, 1, 1)], "name string, a int, b int, c int")
+    got = nearest_labels(df, "name", ["a", "b", "c"], 4, cell_points=25, hot_key_rows=5)
+    assert sorted(map(tuple, got.collect())) == want
+    assert nearest_labels(df.limit(0), "name", ["a", "b", "c"], 4).count() == 0
