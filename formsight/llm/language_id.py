@@ -7,7 +7,9 @@ zero and whose L2 part keeps the others small.  A temperature, fitted on
 documents the weights have not seen, turns its scores into probabilities.
 
 Document frequencies come from all training texts; the weights from a bounded
-sample of them.
+sample of them.  Every label is learnt.  If there are many, blocks of them are
+fitted in tasks of their own, each telling its languages from one another and
+from a sample of all others.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ FEATURES = 1 << 14
 UNKNOWN = "und"
 # Labelled documents of each language that the weights are fitted to.
 SAMPLE_PER_LANGUAGE = 1_000
-# Languages told apart; the most frequent ones if the labels hold more.
-MAX_LANGUAGES = 200
+# Languages whose weights are fitted together.
+BLOCK_LANGUAGES = 20
 _MULTIPLIERS = (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)
 
 
@@ -36,8 +38,12 @@ _MULTIPLIERS = (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)
 class LanguageClassifier:
     languages: list[str]
     idf: np.ndarray
-    weights: np.ndarray  # features by languages; the last row is the intercept
-    temperature: float
+    blocks: list[tuple[np.ndarray, float]]
+    """For each block of languages its weights, features by languages, and its temperature.
+
+    The last row is the intercept.  If there are several blocks, the last column
+    of each stands for the languages of the others.
+    """
 
 
 def _counts(text: str) -> np.ndarray:
@@ -99,48 +105,71 @@ def _follow_the_leader(vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.
     return weights(slice(None))
 
 
-def _fit(languages: list[str], idf: np.ndarray, epochs: int, rate: float, l1: float, l2: float):
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fit(blocks: list[list[str]], idf: np.ndarray, epochs: int, rate: float, l1: float, l2: float):
+    def fit(key: tuple, table: pa.Table) -> pa.Table:
+        languages = {label: i for i, label in enumerate(blocks[key[0].as_py()])}
+        classes = len(languages) + (len(blocks) > 1)
         vectors, labels = [], []
-        for batch in batches:
+        for batch in table.to_batches():
             for text, label in zip(_texts(batch), batch.column("label").to_pylist(), strict=True):
-                if label in languages:
-                    vector = _vector(text, idf)
-                    at = np.flatnonzero(vector)
-                    vectors.append((at.astype(np.int32), vector[at].astype(np.float32)))
-                    labels.append(languages.index(label))
+                vector = _vector(text, idf)
+                at = np.flatnonzero(vector)
+                vectors.append((at.astype(np.int32), vector[at].astype(np.float32)))
+                labels.append(languages.get(label, len(languages)))
         labels = np.array(labels, np.int64)
         apart = np.arange(len(labels)) % 5 == 0
         learn = np.flatnonzero(~apart)
-        weights = _follow_the_leader([vectors[i] for i in learn], labels[learn], len(languages), epochs, rate, l1, l2)
-        scores = np.array([vectors[i][1] @ weights[vectors[i][0]] for i in np.flatnonzero(apart)]).reshape(-1, len(languages))
+        weights = _follow_the_leader([vectors[i] for i in learn], labels[learn], classes, epochs, rate, l1, l2)
+        scores = np.array([vectors[i][1] @ weights[vectors[i][0]] for i in np.flatnonzero(apart)]).reshape(-1, classes)
         tried = np.geomspace(0.05, 20, 121)
         right = np.arange(len(scores)), labels[apart]
         loss = [-np.log(_softmax(scores / t)[right] + 1e-12).sum() for t in tried]
-        best = tried[int(np.argmin(loss))] if len(scores) else 1.0
-        yield pa.record_batch({"weights": [weights.ravel()], "temperature": [float(best)]})
+        return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "weights": [weights.ravel()], "temperature": [float(tried[int(np.argmin(loss))])]})
 
     return fit
 
 
-def train(docs: DataFrame, learn: Column, sample: int = SAMPLE_PER_LANGUAGE, epochs: int = 3, rate: float = 0.5, l1: float = 0.02, l2: float = 0.1) -> LanguageClassifier:
+def _dealt(sample: DataFrame, blocks: list[list[str]]) -> DataFrame:
+    """The sample with the ``block`` of each label, and every text once more in some other block."""
+    names = sample.sparkSession.createDataFrame([(label, i) for i, block in enumerate(blocks) for label in block], "label string, own int")
+    placed = sample.join(F.broadcast(names), "label")
+    n = len(blocks)
+    other = F.pmod(F.col("own") + 1 + F.pmod(F.xxhash64("text"), F.lit(max(n - 1, 1))), F.lit(n)).cast("int")
+    return placed.select("text", "label", F.explode(F.array_distinct(F.array("own", other))).alias("block"))
+
+
+def train(docs: DataFrame, learn: Column, sample: int = SAMPLE_PER_LANGUAGE, epochs: int = 3, rate: float = 0.5, l1: float = 0.02, l2: float = 0.1,
+          block_languages: int = BLOCK_LANGUAGES) -> LanguageClassifier:
     """Fit to the rows where ``learn`` is true and ``lang`` is not NULL, ``sample`` of each language at most."""
     known = docs.where(learn & F.col("lang").isNotNull())
-    counted = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    languages = sorted(r["lang"] for r in counted)
+    languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
     if not languages:
-        return LanguageClassifier([], np.ones(FEATURES), np.zeros((FEATURES + 1, 0)), 1.0)
+        return LanguageClassifier([], np.ones(FEATURES), [])
     found = known.select("text").mapInArrow(_document_frequencies, "feature long, texts long").groupBy("feature").agg(F.sum("texts")).toPandas().to_numpy()
     frequency = np.zeros(FEATURES + 1)
     frequency[found[:, 0]] = found[:, 1]
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
-    row = labelled_sample(known, "lang", sample).repartition(1).mapInArrow(_fit(languages, idf, epochs, rate, l1, l2), "weights array<double>, temperature double").first()
-    return LanguageClassifier(languages, idf, np.array(row["weights"]).reshape(FEATURES + 1, -1), row["temperature"])
+    n = -(-len(languages) // block_languages)
+    blocks = [languages[i::n] for i in range(n)]
+    rows = _dealt(labelled_sample(known, "lang", sample), blocks).groupBy("block").applyInArrow(
+        _fit(blocks, idf, epochs, rate, l1, l2), "block int, weights array<double>, temperature double").collect()
+    fitted = [(np.array(r["weights"]).reshape(FEATURES + 1, -1), r["temperature"]) for r in sorted(rows)]
+    return LanguageClassifier([label for block in blocks for label in block], idf, fitted)
+
+
+def _chances(vector: np.ndarray, blocks: list[tuple[np.ndarray, float]]) -> np.ndarray:
+    """The probability of each language, block by block."""
+    at = np.flatnonzero(vector)
+    chances = [_softmax(vector[at] @ weights[at] / temperature) for weights, temperature in blocks]
+    if len(chances) == 1:
+        return chances[0]
+    own = np.concatenate([c[:-1] for c in chances])
+    return own / max(own.sum(), 1e-12)
 
 
 def _predict(model: LanguageClassifier):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.ascontiguousarray(model.weights.astype(np.float32))
+        blocks = [(np.ascontiguousarray(weights.astype(np.float32)), temperature) for weights, temperature in model.blocks]
         for batch in batches:
             names, scores = [], []
             for text in _texts(batch):
@@ -148,9 +177,7 @@ def _predict(model: LanguageClassifier):
                     names.append(UNKNOWN)
                     scores.append(0.0)
                     continue
-                vector = _vector(text, model.idf)
-                at = np.flatnonzero(vector)
-                chance = _softmax(vector[at] @ weights[at] / model.temperature)
+                chance = _chances(_vector(text, model.idf), blocks)
                 names.append(model.languages[int(chance.argmax())])
                 scores.append(float(chance.max()))
             columns = [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())]

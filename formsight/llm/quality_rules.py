@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formsight.session import ensure_checkpoint_dir, work_dir
@@ -25,8 +25,10 @@ MAX_REPEATED_PERCENT = 50
 # The share of each group that the estimate rests on.
 CORE = 0.75
 STEPS = 4
-# Groups with fewer documents are judged with all of their language.
+# A source with fewer documents is judged by all of its language, a language with fewer by all documents.
 MIN_GROUP = 100
+# Estimates of up to this many groups are sent to every task instead of sending it the documents of each group.
+BROADCAST_GROUPS = 10_000
 # Squared distance beyond which a text is rejected: one normal vector in a thousand lies farther out
 # (the 99.9 % quantile of chi-square with four degrees of freedom).
 CUTOFF = 18.467
@@ -114,22 +116,27 @@ def robust_distances(vectors: DataFrame, group: str, floors: dict[str, float], c
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     names = list(floors)
-    medians = vectors.groupBy(group).agg(*[F.percentile_approx(n, 0.5, 1000).alias(f"mid_{n}") for n in names])
+    medians = vectors.groupBy(group).agg(*[F.percentile_approx(n, 0.5, 1000).alias(f"mid_{n}") for n in names]).checkpoint()
+    few = medians.count() <= BROADCAST_GROUPS
+
+    def of_groups(estimates: DataFrame) -> DataFrame:
+        return F.broadcast(estimates) if few else estimates
+
     offsets = [((F.col(n) - F.col(f"mid_{n}")) / floors[n]) ** 2 for n in names]
     # One start looks at all statistics together, the others at one each.
     starts = F.array(reduce(lambda a, b: a + b, offsets), *offsets)
-    tried = vectors.join(medians, group).select(group, *names, F.posexplode(starts).alias("start", "distance"))
+    tried = vectors.join(of_groups(medians), group).select(group, *names, F.posexplode(starts).alias("start", "distance"))
     keys = [group, "start"]
     for _ in range(steps):
         reach = tried.groupBy(*keys).agg(F.percentile_approx("distance", core, 1000).alias("reach"))
-        shape = _estimate(tried.join(reach, keys).where("distance <= reach"), keys, floors).checkpoint()
+        shape = _estimate(tried.join(of_groups(reach), keys).where("distance <= reach"), keys, floors).checkpoint()
         every = vectors.crossJoin(F.broadcast(vectors.sparkSession.range(len(names) + 1).select(F.col("id").cast("int").alias("start"))))
-        tried = every.join(shape, keys).select(*keys, *names, _centred(names).alias("distance"))
+        tried = every.join(of_groups(shape), keys).select(*keys, *names, _centred(names).alias("distance"))
     best = shape.groupBy(group).agg(F.min_by(F.struct(*[c for c in shape.columns if c not in keys]), F.struct("volume", "start")).alias("b")).select(group, "b.*")
-    judged = vectors.join(best, group).withColumn("distance", _centred(names)).select(*vectors.columns, "distance")
+    judged = vectors.join(of_groups(best), group).withColumn("distance", _centred(names)).select(*vectors.columns, "distance")
     # The core spreads less than the whole group; the median distance tells by how much.
     scale = judged.groupBy(group).agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / _MEDIAN, F.lit(1.0)).alias("scale"))
-    return judged.join(scale, group).withColumn("distance", F.col("distance") / F.col("scale")).drop("scale")
+    return judged.join(of_groups(scale), group).withColumn("distance", F.col("distance") / F.col("scale")).drop("scale")
 
 
 def judge_quality(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
@@ -145,17 +152,24 @@ def judge_quality(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
         "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     ).write.parquet(folder)
     stored = spark.read.parquet(folder)
-    # Lengths before values keep NULL, empty and joined names apart.
-    language = F.to_json(F.array("lang"))
+    # Lists keep NULL, empty and joined names apart.
+    levels = [F.to_json(F.array(*c)) for c in (["lang", "source"], ["lang"], [])]
     sized = stored.where("not base_failed").groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    groups = sized.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.when(F.col("n") < MIN_GROUP, language).otherwise(F.to_json(F.array("lang", "source"))).alias("group"))
+    in_language = F.sum("n").over(Window.partitionBy("lang"))
+    judge = F.when(F.col("n") >= MIN_GROUP, levels[0]).when(in_language >= MIN_GROUP, levels[1]).otherwise(levels[2])
+    sources = sized.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), judge.alias("judge"), F.array(*levels).alias("levels"))
+    # Each document counts in every group that judges some document, and is judged by one.
+    groups = (
+        sources.select("_lang", "_source", "judge", F.explode("levels").alias("group"))
+        .join(sources.select(F.col("judge").alias("group")).distinct(), "group").withColumn("judges", F.col("group") == F.col("judge"))
+    )
     # Never 0: a text of nothing but separators repeats itself and has failed already.
     cells = F.col("n_words") - F.col("n_separators")
     vectors = (
         stored.where("not base_failed")
         .join(groups, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")))
         .select(
-            "doc_id", "n_words", "group",
+            "doc_id", "n_words", "group", "judges",
             F.log((F.col("word_chars") - F.col("n_separators")) / cells).alias("length"),
             F.sqrt((F.col("n_symbols") - F.col("n_separators")) / F.col("word_chars")).alias("symbols"),
             (F.col("n_separators") / cells).alias("separators"),
@@ -163,7 +177,7 @@ def judge_quality(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
             (F.col("n_repeat_words") / F.col("n_words")).alias("repeats"),
         )
     )
-    far = robust_distances(vectors, "group", FLOORS).groupBy("doc_id").agg(F.max("distance").alias("distance"))
+    far = robust_distances(vectors, "group", FLOORS).where("judges").groupBy("doc_id").agg(F.max("distance").alias("distance"))
     return stored.join(far, "doc_id", "left").withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= cutoff))
 
 

@@ -155,6 +155,16 @@ def test_texts_unlike_their_group_are_rejected(spark):
     assert {i for i, r in by_id(quality_rules.judge_quality(docs)).items() if not r["kept"]} == {900, 901, 902}
 
 
+def test_small_sources_and_languages_are_judged_by_larger_groups(spark):
+    # All texts are made up; those from 900 on are damaged on purpose, in a large source, a small one, and a language of few texts.
+    made = [(i, story(i, 100 + i % 40), "xx", "large" if i < 150 else "small" if i < 153 else "other") for i in range(160)]
+    made += [(200 + i, story(200 + i, 90 + i), "yy", "small") for i in range(3)]
+    broken = " ".join(w + "###" for w in story(900, 120).split())
+    made += [(900, broken, "xx", "large"), (901, broken, "xx", "small"), (902, broken, "xx", None), (903, broken, "yy", "small"), (904, broken, "zz", "alone"), (905, broken, None, None)]
+    got = by_id(quality_rules.judge_quality(spark.createDataFrame(made, "doc_id long, text string, lang string, source string")))
+    assert {i for i, r in got.items() if not r["kept"]} == set(range(900, 906)) and len(got) == len(made)
+
+
 def test_partly_broken_texts_are_rejected_and_tables_kept(spark):
     # All texts are made up; 900 to 902 are damaged on purpose.
     made = [(i, story(i, 100 + i % 40)) for i in range(150)]
@@ -174,6 +184,16 @@ def test_languages_of_new_texts(small_dir, spark):
     assert right >= 0.97 * all_ and 0 <= low <= high <= 1
 
 
+def test_every_label_is_learnt_however_many_there_are(spark):
+    # Made-up languages with letters of their own, one of them rare, fitted in blocks of two.
+    alphabets = {f"l{k}": "".join(chr(0x430 + 5 * k + j) for j in range(5)) for k in range(7)}
+    made = [(i, "".join(a[int(c, 36) % 5] if c.isalnum() else c for c in story(i, 20)), lang) for k, (lang, a) in enumerate(alphabets.items()) for i in range(100 * k, 100 * k + (60 if k else 12))]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    model = language_id.train(docs, F.col("doc_id") % 3 != 1, block_languages=2)
+    got = language_id.identify_languages(docs.where("doc_id % 3 = 1"), model)
+    assert len(model.blocks) == 4 and got.where("lang <> lang_pred or score < 0.5").count() == 0 < got.count()
+
+
 def test_texts_without_letters_have_no_language(docs):
     got = by_id(language_id.identify_languages(docs, language_id.train(docs, F.lit(True))))
     assert {i for i, r in got.items() if r["lang_pred"] == "und"} == {6, 7, 8, 11}
