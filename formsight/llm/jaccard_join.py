@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsight.llm.components import components
@@ -185,6 +185,17 @@ def _tree_pairs(percent: int):
     return search
 
 
+def _meetings(in_main: Column) -> Column:
+    """The ``side`` that a member of a bucket is dealt to, with every ``other`` side that it must meet.
+
+    Sides of the largest component come first and do not meet one another.
+    """
+    place = F.xxhash64("doc_id")
+    side = F.when(in_main, F.pmod(place, F.col("main_sides"))).otherwise(F.col("main_sides") + F.pmod(place, F.col("other_sides"))).cast("int")
+    others = F.sequence(F.when(in_main, F.col("main_sides")).otherwise(0), F.col("main_sides") + F.col("other_sides") - 1)
+    return F.transform(others, lambda other: F.struct(side.alias("side"), other.alias("other")))
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest id each document is linked to, directly or through others.
 
@@ -221,13 +232,15 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     found = components(links)
 
     placed = buckets.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 <> c2").select("bucket")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    # A bucket's largest component is linked already, so its members only need to meet the others, which are few as a rule.
+    sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    open_buckets = sizes.groupBy("bucket").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.ceil(F.max("n") / BLOCK).cast("int").alias("main_sides"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK).cast("int").alias("other_sides")).where("other_sides > 0")
     dealt = (
-        placed.join(open_buckets, "bucket", "left_semi").join(signed.select("doc_id", "n_shingles", "bitmap").dropDuplicates(["doc_id"]), "doc_id")
-        .withColumn("side", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("doc_id", "n_shingles", "bitmap", "component", "bucket", "side", F.least("side", "other").alias("one"), F.greatest("side", "other").alias("two"))
+        placed.join(open_buckets, "bucket").join(signed.select("doc_id", "n_shingles", "bitmap").dropDuplicates(["doc_id"]), "doc_id")
+        .select("doc_id", "n_shingles", "bitmap", "component", "bucket", F.explode(_meetings(F.col("component") == F.col("main"))).alias("m"))
+        .select("doc_id", "n_shingles", "bitmap", "component", "bucket", "m.side", F.least("m.side", "m.other").alias("one"), F.greatest("m.side", "m.other").alias("two"))
     )
     rest = exact(dealt.groupBy("bucket", "one", "two").applyInArrow(_tree_pairs(percent), "a long, b long").distinct())
     found = components(links.union(rest))

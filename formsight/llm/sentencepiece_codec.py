@@ -26,6 +26,7 @@ from formsight.llm.segments import SegmentEncoder
 from formsight.llm.text import slices, text_bytes
 
 VOCABULARY = "piece_bpe_32k.model"
+RANK_COST = 0.01
 _MARK = "▁"
 
 
@@ -37,7 +38,11 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 
 
 class Codec:
-    """The pieces of a SentencePiece model file, each costing the logarithm of its rank by score."""
+    """The pieces of a SentencePiece model file.
+
+    A piece costs 1 and a little for its rank by score: the fewest pieces win,
+    and among as many the better ones, which is near to what merging by rank gives.
+    """
 
     def __init__(self, model: bytes):
         vocabulary = SentencePieceProcessor(model_proto=model)
@@ -54,8 +59,8 @@ class Codec:
                 scored.append((-vocabulary.get_score(i), i, piece.replace(_MARK, " ")))
         if len(self.bytes) < 256:
             raise ValueError("the vocabulary needs a piece for every byte")
-        self.pieces = {piece: (math.log(rank + 2), i) for rank, (_, i, piece) in enumerate(sorted(scored))}
-        self.byte_cost = 2 * math.log(len(self.pieces) + 2)
+        self.pieces = {piece: (1 + RANK_COST * math.log(rank + 1), i) for rank, (_, i, piece) in enumerate(sorted(scored))}
+        self.byte_cost = 2 * (1 + RANK_COST * math.log(len(self.pieces) + 1))
         self.longest = max(map(len, self.pieces))
         sizes = np.array([len(s) for s in spelled])
         self.ends, self.spelled = np.cumsum(sizes), np.frombuffer(b"".join(spelled), np.uint8)

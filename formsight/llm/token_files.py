@@ -10,13 +10,15 @@ a range of documents, or only their sizes, skips the rest.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,13 +56,29 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> SegmentEncoder:
+def _encoder(tokenizer_json: str):
+    """A function that gives all ids of a text column in order, and each text's bounds in them."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    return SegmentEncoder(_word_starts, lambda segments: [e.ids for e in tokenizer.encode_batch_fast(segments, add_special_tokens=False)])
+    by_segment = SegmentEncoder(_word_starts, lambda segments: [e.ids for e in tokenizer.encode_batch_fast(segments, add_special_tokens=False)])
+    added = [token["content"] for token in json.loads(tokenizer_json).get("added_tokens", [])]
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = texts.fill_null("")
+        whole = reduce(pc.or_, [pc.match_substring(texts, a) for a in added], pa.array(np.zeros(len(texts), bool)))
+        ids, edges = by_segment(pc.if_else(whole, "", texts))
+        at = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        if not len(at):
+            return ids, edges
+        # An added token may span several segments.
+        found = np.split(ids, edges[1:-1])
+        for i in at:
+            found[i] = np.array(tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.int32)
+        return np.concatenate(found), np.concatenate([[0], np.cumsum([len(f) for f in found])])
+
+    return encode
 
 
 def _encode(tokenizer_json: str, end_id: int):
@@ -83,7 +101,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     """Encode every text with a byte-level tokenizer file, close it with ``end_id``, and write it to ``folder``.
 
     A NULL or empty text is the end id alone; repeated rows are written each.
-    Strings that look like special tokens are ordinary text.
+    The vocabulary's added tokens, such as ``<|endoftext|>``, keep their own ids
+    where a text spells them.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
@@ -103,9 +122,10 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_starts(documents: DataFrame, folder: str) -> DataFrame:
     """Add ``start``, the number of tokens of all documents before each one, to rows with ``doc_id, n_tokens, file``."""
-    # One row per file; their names ascend with the ids in them.
+    # One row per file; the numbers in their names ascend with the ids in them, and may outgrow their padding.
+    number = F.regexp_extract("file", r"^part-(\d+)", 1).cast("long")
     files = read_tokens(documents.sparkSession, folder).groupBy("file").agg(F.sum("n_tokens").alias("size"))
-    before = files.select("file", (F.sum("size").over(Window.orderBy("file")) - F.col("size")).alias("before"))
+    before = files.select("file", (F.sum("size").over(Window.orderBy(number, "file")) - F.col("size")).alias("before"))
     inside = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0))
     return documents.withColumn("inside", inside - F.col("n_tokens")).join(before, "file").withColumn("start", F.col("before") + F.col("inside")).drop("before", "inside")
 

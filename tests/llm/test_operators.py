@@ -58,6 +58,15 @@ def test_similar_documents_share_a_component(docs, rows):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {r[0]: (len(shingles(r[1])), group[r[0]]) for r in rows}
 
 
+def test_large_components_meet_outsiders_once(spark, monkeypatch):
+    # Members of a linked component of 100 and three outsiders, dealt to sides of 10.
+    monkeypatch.setattr(jaccard_join, "BLOCK", 10)
+    members = spark.range(103).selectExpr("id as doc_id", "id < 100 as in_main", "10 as main_sides", "1 as other_sides")
+    met = members.select("doc_id", "in_main", F.explode(jaccard_join._meetings(F.col("in_main"))).alias("m"))
+    assert met.where("in_main").count() == 100 and met.where("not in_main").count() == 3 * 11
+    assert met.where("in_main and (m.side > 9 or m.other <> 10) or not in_main and m.side <> 10").count() == 0
+
+
 def test_benchmark_items_are_found_in_long_documents(spark, docs, rows):
     long = rows[12][1].split()
     items = [(1, " ".join(long[3000:3040]).upper()), (2, story(77, 40)), (3, "one two"), (4, None), (5, " ".join(long[5:18])), (6, "5678"), (7, "two one"), (8, "")]
@@ -79,6 +88,28 @@ def test_tokens_come_back_from_files_in_order(spark, docs, rows, vocabularies, t
         start += len(ids)
 
 
+def test_added_tokens_keep_their_ids(spark, vocabularies, tmp_path):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(vocabularies, token_files.TOKENIZER)
+    texts = ["plain text", "one <|endoftext|> two<|endoftext|>", None, "<|endoftext", "three"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    token_files.write_tokens(docs, f"{tmp_path}/tokens", file)
+    got = by_id(token_files.read_tokens(spark, f"{tmp_path}/tokens"))
+    want = [Tokenizer.from_file(file).encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [got[i]["tokens"] for i in range(5)] == [[*ids, token_files.END_ID] for ids in want] and 50256 in want[1]
+
+
+def test_starts_follow_the_numbers_of_the_files(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    for i, part in enumerate(["part-00007", "part-99999", "part-100000"]):
+        pq.write_table(pa.table({"doc_id": [2 * i, 2 * i + 1], "n_tokens": [3, 4], "tokens": pa.array([[1] * 3, [1] * 4], pa.list_(pa.int32()))}), f"{tmp_path}/{part}-x.parquet")
+    got = by_id(token_files.with_starts(token_files.read_tokens(spark, str(tmp_path)), str(tmp_path)))
+    assert [got[i]["start"] for i in range(6)] == [0, 3, 7, 10, 14, 17]
+
+
 def test_pieces_spell_the_text(docs):
     encoded = sentencepiece_codec.encode_pieces(docs)
     assert encoded.columns == [*docs.columns, "piece_ids"]
@@ -219,6 +250,22 @@ def test_repeated_rows_and_rows_without_an_id_pass_the_stages_once(spark, tmp_pa
     assert {tuple(r) for r in docs.collect()} == {(1, story(1, 60)), (None, story(2, 60) + " <email>")} and docs.count() == 2
 
 
+def test_stages_keep_columns_with_any_name_and_texts_without_labels(spark, tmp_path):
+    spark.createDataFrame([(1, story(500, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    names = ["id", "_id", "score", "_score", "lang_pred", "__score"]
+    made = [(i, story(i, 60), None, *names) for i in range(20)] + [(90, "12 34", None, *names), (91, None, None, *names)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string, " + ", ".join(f"{n} string" for n in names))
+    for empty in (False, True):
+        kept = docs.limit(0) if empty else docs
+        for _, stage in corpus_pipeline.STAGES:
+            kept = stage(spark, kept, str(tmp_path))
+        rows = kept.collect()
+        assert kept.columns == [*docs.columns, "piece_ids"]
+        assert sorted(r["doc_id"] for r in rows) == ([] if empty else list(range(20))) and all([r[n] for n in names] == names for r in rows)
+    labelled = corpus_pipeline.known_languages(spark, docs.withColumn("lang", F.lit("xx")), str(tmp_path))
+    assert labelled.count() == 20 and sorted(labelled.columns) == sorted(docs.columns)
+
+
 def test_empty_tables(spark, empty, vocabularies, tmp_path):
     items = spark.createDataFrame([(1, story(1, 20))], "item_id long, text string")
     file = os.path.join(vocabularies, lm_score.VOCABULARY)
