@@ -2,13 +2,12 @@
 
 A passage counts as repeated when at least ``min_words`` consecutive words of
 one document also stand in a document with a smaller id.  Looking up every run
-of that length would shuffle one row per word, so the search climbs in levels:
-
-1. Runs of half the length are looked up first, and of those only one in about
-   four: from the short runs inside each long one, the one with the smallest
-   hash.  Equal long runs choose equal short ones.
-2. Only long runs whose short run occurs in a second document are extended to
-   the full length and looked up; the others cannot repeat.
+of that length would shuffle one row per word, so the search climbs in levels.
+It begins with runs of a few words.  Runs that occur in a second document are
+extended to twice their length and looked up again, until none is left or the
+full length is reached.  On the way, each long run is stood for by one of the
+short runs inside it, the one with the smallest hash, so equal long runs choose
+equal short ones and only some of the short runs are looked up at all.
 
 Documents are grouped into chunks of bounded size.  A chunk sends each distinct
 run once, so a run shared by a third of all documents is one row per chunk.
@@ -24,10 +23,16 @@ from pyspark.sql import functions as F
 from formsight.llm.text import in_chunks, slices, words_of
 
 MIN_WORDS = 13
+# The search begins with runs of at most this many words.
+FIRST_WORDS = 4
 
 
-def _half(words: int) -> int:
-    return (words + 1) // 2
+def levels(words: int, first: int = FIRST_WORDS) -> list[int]:
+    """The lengths looked up on the way to ``words``, each at most twice the one before."""
+    sizes = [words]
+    while sizes[0] > first:
+        sizes.insert(0, (sizes[0] + 1) // 2)
+    return sizes
 
 
 def _smallest_inside(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -40,22 +45,23 @@ def _smallest_inside(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 class _Runs:
-    """Runs of ``size`` words in a chunk's documents: hash, document row, and the hash of the short run chosen in each."""
+    """Runs of ``size`` words in a chunk's documents: hash, document row, and the hash of the run of each ``inner`` length chosen in it."""
 
-    def __init__(self, docs: pa.Table, size: int, short: bool):
-        hashes, rows, shorts, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    def __init__(self, docs: pa.Table, size: int, *inner: int):
+        hashes, rows, chosen, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [[np.zeros(0, np.uint64)] for _ in inner], 0
         for part in slices(docs):
             words = words_of(part.column("text"))
             found, first = words.windows(size)
             hashes.append(found)
             rows.append(words.owner[first] + at)
-            if short:
-                inner, start = words.windows(_half(size))
+            for length, out in zip(inner, chosen, strict=True):
+                short, start = words.windows(length)
                 placed = np.zeros(len(words.hashes), np.uint64)
-                placed[start] = inner
-                shorts.append(_smallest_inside(placed, size - _half(size) + 1)[first])
+                placed[start] = short
+                out.append(_smallest_inside(placed, size - length + 1)[first])
             at += part.num_rows
-        self.hashes, self.rows, self.shorts = map(np.concatenate, (hashes, rows, shorts))
+        self.hashes, self.rows = np.concatenate(hashes), np.concatenate(rows)
+        self.chosen = [np.concatenate(c) for c in chosen]
 
 
 def _first_holders(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,25 +85,25 @@ def _chunk_of(*tables: pa.Table) -> int:
     return next(t.column("chunk")[0].as_py() for t in tables if t.num_rows)
 
 
-def _short_runs(size: int):
+def _first_level(size: int, length: int):
     def emit(docs: pa.Table) -> pa.Table:
-        """Each distinct short run of the chunk, and whether two of its documents hold it."""
-        runs = _Runs(docs, size, short=True)
-        keys, low, high = _first_holders(runs.shorts, _ids(docs)[runs.rows])
-        return _rows(_chunk_of(docs), keys, shared=low < high)
+        """Each distinct run of ``length`` words chosen in the chunk, with the smallest and largest id that holds it."""
+        runs = _Runs(docs, size, length)
+        keys, low, high = _first_holders(runs.chosen[0], _ids(docs)[runs.rows])
+        return _rows(_chunk_of(docs), keys, first=low, last=high)
 
     return emit
 
 
-def _long_runs(size: int):
+def _next_level(size: int, before: int, length: int):
     def emit(docs: pa.Table, repeated: pa.Table) -> pa.Table:
-        """Each distinct full run that extends a repeated short one, and its first holder here."""
+        """The same of twice the length, where the run chosen ``before`` is repeated."""
         if not docs.num_rows or not repeated.num_rows:
-            return _rows(0, np.zeros(0, np.uint64), first=np.zeros(0, np.int64))
-        runs = _Runs(docs, size, short=True)
-        extend = np.isin(runs.shorts, repeated.column("run").to_numpy().view(np.uint64))
-        keys, low, _ = _first_holders(runs.hashes[extend], _ids(docs)[runs.rows[extend]])
-        return _rows(_chunk_of(docs), keys, first=low)
+            return _rows(0, np.zeros(0, np.uint64), first=np.zeros(0, np.int64), last=np.zeros(0, np.int64))
+        runs = _Runs(docs, size, before, length)
+        extend = np.isin(runs.chosen[0], repeated.column("run").to_numpy().view(np.uint64))
+        keys, low, high = _first_holders(runs.chosen[1][extend], _ids(docs)[runs.rows[extend]])
+        return _rows(_chunk_of(docs), keys, first=low, last=high)
 
     return emit
 
@@ -107,7 +113,7 @@ def _strip(size: int):
         """Drop every word covered by a run that an earlier document holds, in this chunk or in another."""
         elsewhere = np.sort(late.column("run").to_numpy().view(np.uint64))
         ids, texts, total, removed, at = _ids(docs), [], [], [], 0
-        runs = _Runs(docs, size, short=False)
+        runs = _Runs(docs, size)
         keys, low, _ = _first_holders(runs.hashes, ids[runs.rows])
         again = ids[runs.rows] > low[np.searchsorted(keys, runs.hashes)] if len(keys) else np.zeros(0, bool)
         again |= np.isin(runs.hashes, elsewhere)
@@ -150,15 +156,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
         raise ValueError("min_words must be at least 2")
     chunks = in_chunks(docs)
     by_run = Window.partitionBy("run")
-    short = chunks.groupBy("chunk").applyInArrow(_short_runs(min_words), "run long, chunk int, shared boolean")
-    repeated = (
-        short.withColumn("chunks", F.count(F.lit(1)).over(by_run))
-        .where("shared or chunks > 1").select("run", "chunk")
-    )
-    full = (
-        chunks.groupBy("chunk").cogroup(repeated.groupBy("chunk"))
-        .applyInArrow(_long_runs(min_words), "run long, chunk int, first long")
-    )
+    lengths, schema = levels(min_words), "run long, chunk int, first long, last long"
+    full = chunks.groupBy("chunk").applyInArrow(_first_level(min_words, lengths[0]), schema)
+    for before, length in zip(lengths, lengths[1:], strict=False):
+        repeated = full.withColumns({"lowest": F.min("first").over(by_run), "highest": F.max("last").over(by_run)}).where("lowest < highest")
+        full = chunks.groupBy("chunk").cogroup(repeated.select("run", "chunk").groupBy("chunk")).applyInArrow(_next_level(min_words, before, length), schema)
     late = full.withColumn("earliest", F.min("first").over(by_run)).where("earliest < first").select("run", "chunk")
     return (
         chunks.groupBy("chunk").cogroup(late.groupBy("chunk"))

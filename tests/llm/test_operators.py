@@ -42,6 +42,15 @@ def test_passages_of_earlier_documents_go(docs, rows):
         assert (got[i]["n_words"], got[i]["n_removed"]) == (len(w), len(gone))
 
 
+@pytest.mark.parametrize("min_words, lengths", [(2, [2]), (5, [3, 5]), (13, [4, 7, 13]), (30, [4, 8, 15, 30])])
+def test_passages_of_any_length(spark, min_words, lengths):
+    assert substring_dedup.levels(min_words) == lengths
+    texts = [story(1, 50), f"{story(2, 9)} {' '.join(story(1, 50).split()[7:40])} {story(3, 9)}", story(1, 4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(substring_dedup.remove_repeated_passages(docs, min_words))
+    assert [got[i]["n_removed"] for i in range(3)] == [0, 33, 4 if min_words <= 4 else 0]
+
+
 def shingles(text) -> set:
     w = words((text or "").lower())
     return {tuple(w[i : i + 5]) for i in range(len(w) - 4)} or ({tuple(w)} if w else set())
