@@ -85,12 +85,17 @@ def _chunk_of(*tables: pa.Table) -> int:
     return next(t.column("chunk")[0].as_py() for t in tables if t.num_rows)
 
 
+def _emitted(docs: pa.Table, keys: np.ndarray, rows: np.ndarray, last: bool) -> pa.Table:
+    """Each distinct run once: with its first holder at the last level, or else whether two documents of the chunk hold it."""
+    keys, low, high = _first_holders(keys, _ids(docs)[rows])
+    return _rows(_chunk_of(docs), keys, **({"first": low} if last else {"shared": low < high}))
+
+
 def _first_level(size: int, length: int):
     def emit(docs: pa.Table) -> pa.Table:
-        """Each distinct run of ``length`` words chosen in the chunk, with the smallest and largest id that holds it."""
+        """The runs of ``length`` words chosen in the chunk."""
         runs = _Runs(docs, size, length)
-        keys, low, high = _first_holders(runs.chosen[0], _ids(docs)[runs.rows])
-        return _rows(_chunk_of(docs), keys, first=low, last=high)
+        return _emitted(docs, runs.chosen[0], runs.rows, length == size)
 
     return emit
 
@@ -99,11 +104,10 @@ def _next_level(size: int, before: int, length: int):
     def emit(docs: pa.Table, repeated: pa.Table) -> pa.Table:
         """The same of twice the length, where the run chosen ``before`` is repeated."""
         if not docs.num_rows or not repeated.num_rows:
-            return _rows(0, np.zeros(0, np.uint64), first=np.zeros(0, np.int64), last=np.zeros(0, np.int64))
+            return _rows(0, np.zeros(0, np.uint64), **({"first": np.zeros(0, np.int64)} if length == size else {"shared": np.zeros(0, bool)}))
         runs = _Runs(docs, size, before, length)
         extend = np.isin(runs.chosen[0], repeated.column("run").to_numpy().view(np.uint64))
-        keys, low, high = _first_holders(runs.chosen[1][extend], _ids(docs)[runs.rows[extend]])
-        return _rows(_chunk_of(docs), keys, first=low, last=high)
+        return _emitted(docs, runs.chosen[1][extend], runs.rows[extend], length == size)
 
     return emit
 
@@ -156,11 +160,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
         raise ValueError("min_words must be at least 2")
     chunks = in_chunks(docs)
     by_run = Window.partitionBy("run")
-    lengths, schema = levels(min_words), "run long, chunk int, first long, last long"
-    full = chunks.groupBy("chunk").applyInArrow(_first_level(min_words, lengths[0]), schema)
+    lengths = levels(min_words)
+
+    def schema(length: int) -> str:
+        return "run long, chunk int, " + ("first long" if length == min_words else "shared boolean")
+
+    full = chunks.groupBy("chunk").applyInArrow(_first_level(min_words, lengths[0]), schema(lengths[0]))
     for before, length in zip(lengths, lengths[1:], strict=False):
-        repeated = full.withColumns({"lowest": F.min("first").over(by_run), "highest": F.max("last").over(by_run)}).where("lowest < highest")
-        full = chunks.groupBy("chunk").cogroup(repeated.select("run", "chunk").groupBy("chunk")).applyInArrow(_next_level(min_words, before, length), schema)
+        # Equal ids share a chunk, so a run in two chunks is in two documents.
+        repeated = full.withColumn("chunks", F.count(F.lit(1)).over(by_run)).where("shared or chunks > 1").select("run", "chunk")
+        full = chunks.groupBy("chunk").cogroup(repeated.groupBy("chunk")).applyInArrow(_next_level(min_words, before, length), schema(length))
     late = full.withColumn("earliest", F.min("first").over(by_run)).where("earliest < first").select("run", "chunk")
     return (
         chunks.groupBy("chunk").cogroup(late.groupBy("chunk"))
