@@ -106,17 +106,8 @@ def _follow_the_leader(vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.
 
 
 def _fit(blocks: list[list[str]], idf: np.ndarray, epochs: int, rate: float, l1: float, l2: float):
-    def fit(key: tuple, table: pa.Table) -> pa.Table:
-        languages = {label: i for i, label in enumerate(blocks[key[0].as_py()])}
-        classes = len(languages) + (len(blocks) > 1)
-        vectors, labels = [], []
-        for batch in table.to_batches():
-            for text, label in zip(_texts(batch), batch.column("label").to_pylist(), strict=True):
-                vector = _vector(text, idf)
-                at = np.flatnonzero(vector)
-                vectors.append((at.astype(np.int32), vector[at].astype(np.float32)))
-                labels.append(languages.get(label, len(languages)))
-        labels = np.array(labels, np.int64)
+    def fitted(block: int, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> pa.RecordBatch:
+        classes = len(blocks[block]) + (len(blocks) > 1)
         apart = np.arange(len(labels)) % 5 == 0
         learn = np.flatnonzero(~apart)
         weights = _follow_the_leader([vectors[i] for i in learn], labels[learn], classes, epochs, rate, l1, l2)
@@ -124,7 +115,21 @@ def _fit(blocks: list[list[str]], idf: np.ndarray, epochs: int, rate: float, l1:
         tried = np.geomspace(0.05, 20, 121)
         right = np.arange(len(scores)), labels[apart]
         loss = [-np.log(_softmax(scores / t)[right] + 1e-12).sum() for t in tried]
-        return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "weights": [weights.ravel()], "temperature": [float(tried[int(np.argmin(loss))])]})
+        return pa.record_batch({"block": pa.array([block], pa.int32()), "weights": [weights.ravel()], "temperature": [float(tried[int(np.argmin(loss))])]})
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Only the sparse vectors of the texts are held."""
+        places = [{label: i for i, label in enumerate(block)} for block in blocks]
+        found: dict[int, tuple[list, list]] = {}
+        for batch in batches:
+            for text, label, block in zip(_texts(batch), batch.column("label").to_pylist(), batch.column("block").to_pylist(), strict=True):
+                vector = _vector(text, idf)
+                at = np.flatnonzero(vector)
+                vectors, labels = found.setdefault(block, ([], []))
+                vectors.append((at.astype(np.int32), vector[at].astype(np.float32)))
+                labels.append(places[block].get(label, len(places[block])))
+        for block, (vectors, labels) in found.items():
+            yield fitted(block, vectors, np.array(labels, np.int64))
 
     return fit
 
@@ -151,7 +156,7 @@ def train(docs: DataFrame, learn: Column, sample: int = SAMPLE_PER_LANGUAGE, epo
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
     n = -(-len(languages) // block_languages)
     blocks = [languages[i::n] for i in range(n)]
-    rows = _dealt(labelled_sample(known, "lang", sample), blocks).groupBy("block").applyInArrow(
+    rows = _dealt(labelled_sample(known, "lang", sample), blocks).repartition(n, "block").mapInArrow(
         _fit(blocks, idf, epochs, rate, l1, l2), "block int, weights array<double>, temperature double").collect()
     fitted = [(np.array(r["weights"]).reshape(FEATURES + 1, -1), r["temperature"]) for r in sorted(rows)]
     return LanguageClassifier([label for block in blocks for label in block], idf, fitted)
