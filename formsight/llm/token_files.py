@@ -68,10 +68,10 @@ def _encoder(tokenizer_json: str):
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = texts.fill_null("")
         whole = reduce(pc.or_, [pc.match_substring(texts, a) for a in added], pa.array(np.zeros(len(texts), bool)))
-        ids, edges = by_segment(pc.if_else(whole, "", texts))
         at = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
         if not len(at):
-            return ids, edges
+            return by_segment(texts)
+        ids, edges = by_segment(pc.if_else(whole, "", texts))
         # An added token may span several segments.
         found = np.split(ids, edges[1:-1])
         for i in at:
