@@ -8,7 +8,8 @@ the item's word shingles in the document then decides exactly.  An item too
 short for a shingle is looked up whole.
 
 Documents are read once per block of items and never shuffled.  A block has a
-fixed size, so what each task holds does not grow with the benchmark.
+fixed size and its finds are stored before the next one is read, so neither
+tasks nor Spark's driver hold more for a larger benchmark.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsight.llm.text import Words, mix, slices, words_of
+from formsight.session import work_dir
 
 SHINGLE_WORDS = 5
 MIN_CONTAINED = 0.75
@@ -28,6 +30,7 @@ MIN_CONTAINED = 0.75
 # one of 64 hashes misses them all once in 300,000 cases.
 HASHES = 64
 ITEMS_PER_BLOCK = 10_000
+_FOUND = "doc_id long, item_id long, contained double"
 
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -148,14 +151,14 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = MIN_CONTAINED
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    found = spark.createDataFrame([], "doc_id long, item_id long, contained double")
+    folder = work_dir(spark, "benchmark-passages")
     items = items.select(F.col("item_id").cast("long"), "text").where("text is not null")
     blocks = -(-items.count() // ITEMS_PER_BLOCK)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         index = _Index(rows.column("item_id").to_pylist(), rows.column("text"))
-        found = found.union(docs.mapInArrow(_search(index, least), found.schema))
-    return found
+        docs.mapInArrow(_search(index, least), _FOUND).write.mode("append").parquet(folder)
+    return spark.read.schema(_FOUND).parquet(folder) if blocks else spark.createDataFrame([], _FOUND)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Marginal probability of a word under a subword vocabulary: the sum over all its segmentations.
 
-Words of equal length are scored together: one log-space forward step per
-position extends every segmentation that ends there.  A word is spelled as its
-UTF-8 bytes behind a space that marks its start; single bytes are always in
-the vocabulary, so every word has a segmentation.
+Many words are scored together: one log-space forward step per position extends
+every segmentation that ends there, in all words at once.  So the number of
+steps is the length of the longest word, and text without spaces is no
+different from any other.  A word is spelled as its UTF-8 bytes behind a space
+that marks its start; single bytes are always in the vocabulary, so every word
+has a segmentation.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,8 @@ from formsight.llm.text import _BASE, _BYTE, _INVERSE, powers, text_bytes
 _MARK = "▁"
 # Leading hash bits by which most spans that are no piece are told at once.
 _SHOWN = np.uint64(64 - 22)
-# Matrix cells (words times positions) scored at once.
-_CELLS = 1 << 18
+# Bytes of words scored at once; a longer word stands alone.
+_CELLS = 1 << 15
 
 
 def _hash(piece: bytes) -> int:
@@ -79,62 +82,110 @@ class Lattice:
         shown[self.keys >> _SHOWN] = True
         return shown
 
-    def _edges(self, cells: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """For each span of positions, the rows in which it is a piece, and the piece."""
-        n, length = cells.shape
-        sums = np.zeros((length + 1, n), np.uint64)
-        np.cumsum((_BYTE[cells] * powers(_BASE, length)).T, axis=0, out=sums[1:])
-        back = powers(_INVERSE, length)
-        for stop in range(1, length + 1):
-            for start in range(max(0, stop - self.longest), stop):
-                spans = (sums[stop] - sums[start]) * back[start]
-                rows = np.flatnonzero(self._shown[spans >> _SHOWN])
-                at = np.minimum(np.searchsorted(self.keys, spans[rows]), len(self.keys) - 1)
-                hit = self.keys[at] == spans[rows]
-                if hit.any():
-                    yield start, stop, rows[hit], at[hit]
-
-    def _forward(self, n: int, length: int, edges: list | Iterator) -> np.ndarray:
-        forward = np.full((length + 1, n, *self.scores.shape[1:]), -np.inf)
-        forward[0] = 0
-        for start, stop, rows, pieces in edges:
-            forward[stop, rows] = np.logaddexp(forward[stop, rows], forward[start, rows] + self.scores[pieces])
-        return forward
+    def _edges(self, words: _Spelled) -> _Edges:
+        """Every span of the words that is a piece."""
+        n = len(words.cells)
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(_BYTE[words.cells] * powers(_BASE, n), out=sums[1:])
+        back = powers(_INVERSE, n)
+        owner = np.repeat(np.arange(len(words.starts)), words.sizes)
+        place = np.arange(n) - words.starts[owner]
+        left = words.sizes[owner] - place
+        found = []
+        for width in range(1, min(self.longest, int(words.sizes.max())) + 1):
+            spans = (sums[width:] - sums[:-width]) * back[: n - width + 1]
+            may = np.flatnonzero(self._shown[spans >> _SHOWN] & (left[: n - width + 1] >= width))
+            pieces = np.minimum(np.searchsorted(self.keys, spans[may]), len(self.keys) - 1)
+            hit = self.keys[pieces] == spans[may]
+            start = may[hit]
+            found.append((start + owner[start], start + owner[start] + width, place[start], place[start] + width, pieces[hit]))
+        return _Edges(*map(np.concatenate, zip(*found, strict=True)))
+
+    def _sums(self, count: int, known: np.ndarray, edges: _Edges) -> np.ndarray:
+        """Log-sum of all ways from the ``known`` states to each of ``count`` states."""
+        narrow = np.min_scalar_type(count)  # 16 bits sort fastest
+        order = np.lexsort((edges.target.astype(narrow), (edges.step - edges.step.min()).astype(narrow)))
+        source, target, step, pieces = edges.source[order], edges.target[order], edges.step[order], edges.pieces[order]
+        first = np.flatnonzero(np.diff(target, prepend=-1))
+        bounds = np.append(first, len(order))
+        total = np.full((count, *self.scores.shape[1:]), -np.inf)
+        total[known] = 0
+        for a, b in pairwise([*np.flatnonzero(np.diff(step[first], prepend=step[0] - 1)), len(first)]):
+            ways = slice(bounds[a], bounds[b])
+            total[target[first[a:b]]] = np.logaddexp.reduceat(total[source[ways]] + self.scores[pieces[ways]], first[a:b] - first[a])
+        return total
 
     def log_probability(self, words: pa.Array) -> np.ndarray:
         """Natural log of each word's probability, summed over its segmentations."""
         out = np.zeros((len(words), *self.scores.shape[1:]))
-        for which, cells in _by_length(words):
-            out[which] = self._forward(*cells.shape, self._edges(cells))[-1] + self.end
+        for some in _spelled(words):
+            begin, end = some.states
+            out[some.which] = self._sums(end[-1] + 1, begin, self._edges(some))[end] + self.end
         return out
 
     def expected_counts(self, words: pa.Array) -> np.ndarray:
         """How often each piece is expected in the words, over all segmentations weighted by probability."""
         total = np.zeros(len(self.keys))
-        for _, cells in _by_length(words):
-            n, length = cells.shape
-            edges = list(self._edges(cells))
-            forward = self._forward(n, length, edges)
-            backward = np.full((length + 1, n), -np.inf)
-            backward[length] = 0
-            for start, stop, rows, pieces in reversed(edges):
-                through = self.scores[pieces] + backward[stop, rows]
-                share = np.exp(forward[start, rows] + through - forward[length, rows])
-                total += np.bincount(pieces, share, minlength=len(total))
-                backward[start, rows] = np.logaddexp(backward[start, rows], through)
+        for some in _spelled(words):
+            begin, end = some.states
+            edges = self._edges(some)
+            forward = self._sums(end[-1] + 1, begin, edges)
+            backward = self._sums(end[-1] + 1, end, edges.reversed())
+            whole = np.repeat(forward[end], some.sizes + 1)
+            share = np.exp(forward[edges.source] + self.scores[edges.pieces] + backward[edges.target] - whole[edges.source])
+            total += np.bincount(edges.pieces, share, minlength=len(total))
         return total
 
 
-def _by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words of one length at a time: their positions, and their bytes behind a space, one row each."""
+@dataclass(frozen=True)
+class _Edges:
+    """Pieces that lead from one state to another.
+
+    A state is a place between two bytes of a word; a piece's end is reached at
+    ``step``, when all that leads to its start is known.
+    """
+
+    source: np.ndarray
+    target: np.ndarray
+    start: np.ndarray
+    step: np.ndarray
+    pieces: np.ndarray
+
+    def reversed(self) -> _Edges:
+        return _Edges(self.target, self.source, -self.step, -self.start, self.pieces)
+
+
+@dataclass(frozen=True)
+class _Spelled:
+    """Some words: their positions, their bytes, each word's behind a space, and where each starts."""
+
+    which: np.ndarray
+    cells: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    @property
+    def states(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last state of each word."""
+        begin = self.starts + np.arange(len(self.starts))
+        return begin, begin + self.sizes
+
+
+def _spelled(words: pa.Array) -> Iterator[_Spelled]:
+    """The words in groups of similar length."""
     data, offsets = text_bytes(words)
-    sizes = np.diff(offsets)
-    order = np.argsort(sizes, kind="stable")
-    for length in np.unique(sizes):
-        same = order[np.searchsorted(sizes[order], length) : np.searchsorted(sizes[order], length, side="right")]
-        step = max(1, _CELLS // (int(length) + 1))
-        for at in range(0, len(same), step):
-            which = same[at : at + step]
-            cells = np.full((len(which), length + 1), 32, np.uint8)
-            cells[:, 1:] = data[offsets[which][:, None] + np.arange(length)] if length else 0
-            yield which, cells
+    lengths = np.diff(offsets)
+    order = np.argsort(lengths, kind="stable")
+    ends = np.cumsum(lengths[order] + 1)
+    at = 0
+    while at < len(order):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _CELLS, side="right")))
+        which = order[at:to]
+        sizes = lengths[which] + 1
+        starts = np.cumsum(sizes) - sizes
+        # Each word's bytes, and the one before them, which becomes the space.
+        source = np.repeat(offsets[which] - 1 - starts, sizes) + np.arange(sizes.sum())
+        cells = data[source] if len(data) else np.zeros(len(source), np.uint8)
+        cells[starts] = 32
+        yield _Spelled(which, cells, starts, sizes)
+        at = to

@@ -10,6 +10,9 @@ Each common language of the training texts gets a model of its own, and a
 text's probability is the sum over all of them, so a text need not say which
 language it is in.
 
+Beside it stands what the vocabulary alone says: every word's marginal
+probability under the scores it came with, without anything learnt here.
+
 Word counts live in a table, never in one process.  To score, each chunk of
 documents asks for its distinct words once and gets their probabilities back.
 """
@@ -18,7 +21,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +54,7 @@ class LanguageModel:
     """A table of counted words (``word_key``, ``word``, ``n0``, ``n1``, ... by language) and what was learnt from it."""
 
     words: DataFrame
-    lattice: Lattice
+    lattice: Lattice  # a column of scores for each language, and the vocabulary's own
     counts: list[_Counts]
     tokens: int  # training words and end tokens
     distinct: int
@@ -119,7 +122,8 @@ def train(docs: DataFrame, learn: Column, vocabulary: str, rounds: int = 3) -> L
         n_words, distinct, once, twice = found[1 + 4 * k : 5 + 4 * k]
         counts.append(_Counts(n_texts, n_words, distinct, once / (once + 2 * twice) if once and twice else 0.5))
 
-    lattices = [Lattice.of_vocabulary(vocabulary)] * len(texts)
+    given = Lattice.of_vocabulary(vocabulary)
+    lattices = [given] * len(texts)
     for _ in range(rounds):
         # At most one row per language and piece of the vocabulary, whatever the corpus.
         sums = _expected(words.select("word", *names), lattices).groupBy("model", "piece").agg(F.sum("expected")).toPandas()
@@ -127,7 +131,7 @@ def train(docs: DataFrame, learn: Column, vocabulary: str, rounds: int = 3) -> L
         expected[sums.iloc[:, 0], sums.iloc[:, 1]] = sums.iloc[:, 2]
         lattices = [m.trained(e, c.distinct) for m, e, c in zip(lattices, expected, counts, strict=True)]
     return LanguageModel(
-        words, Lattice.side_by_side(lattices), counts, sum(c.words + c.texts for c in counts), found[0] + any(texts)
+        words, Lattice.side_by_side([*lattices, given]), counts, sum(c.words + c.texts for c in counts), found[0] + any(texts)
     )
 
 
@@ -144,13 +148,19 @@ def _expected(words: DataFrame, lattices: list[Lattice]) -> DataFrame:
 
 
 def _probabilities(model: LanguageModel) -> DataFrame:
-    """Each word's training count over all languages, and its base-10 log probability in each (``p0``, ``p1``, ...)."""
+    """Each word's training count over all languages, and its base-10 log probability in each (``p0``, ``p1``, ...).
+
+    ``spelled`` is that under the vocabulary alone.
+    """
     lattice, counts = model.lattice, model.counts
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in gathered(batches):
             spelled = lattice.log_probability(batch.column("word"))
-            out = {"word_key": batch.column("word_key"), "count": np.zeros(batch.num_rows, np.int64)}
+            out = {
+                "word_key": batch.column("word_key"), "count": np.zeros(batch.num_rows, np.int64),
+                "spelled": (spelled[:, -1] / np.log(10)).astype(np.float32),
+            }
             for k, c in enumerate(counts):
                 seen = batch.column(f"n{k}").to_numpy()
                 out["count"] += seen
@@ -162,7 +172,7 @@ def _probabilities(model: LanguageModel) -> DataFrame:
             yield pa.record_batch(out)
 
     columns = ", ".join(f"p{k} float" for k in range(len(counts)))
-    return model.words.mapInArrow(score, f"word_key long, count long, {columns}")
+    return model.words.mapInArrow(score, f"word_key long, count long, spelled float, {columns}")
 
 
 def _chunk_words(docs: pa.Table) -> pa.Table:
@@ -181,7 +191,7 @@ def _score_chunk(counts: list[_Counts], tokens: int, distinct: int):
         order = np.argsort(keys)
         keys, seen = keys[order], known.column("count").to_numpy()[order]
         each = [seen > 0, np.log10(seen + 0.1) - base_total]
-        each += [known.column(f"p{k}").to_numpy()[order].astype(np.float64) for k in range(len(counts))]
+        each += [known.column(c).to_numpy()[order].astype(np.float64) for c in ("spelled", *(f"p{k}" for k in range(len(counts))))]
         out = [np.zeros((0, len(each) + 1))]
         for part in slices(docs):
             words = words_of(part.column("text"), fold=True)
@@ -194,27 +204,39 @@ def _score_chunk(counts: list[_Counts], tokens: int, distinct: int):
             "n_tokens": sums[:, 0].astype(np.int64) + 1,
             "n_known": sums[:, 1].astype(np.int64) + (texts > 0),
             "base_score": sums[:, 2] + np.log10(texts + 0.1) - base_total,
-            "score": np.logaddexp.reduce((sums[:, 3:] + start) * np.log(10), axis=1) / np.log(10),
+            "score": np.logaddexp.reduce((sums[:, 4:] + start) * np.log(10), axis=1) / np.log(10),
+            "lattice_score": sums[:, 3],
         })
 
     return score
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, n_tokens, n_known, base_score, score`` of every text.
+def _with_words_of(docs: DataFrame, model: LanguageModel) -> LanguageModel:
+    """The model with the words of ``docs`` that it has not met, each with counts of 0."""
+    names = model.words.columns[2:]
+    met = docs.select("text", F.lit(-1).alias("model")).mapInArrow(_count_words(len(names)), model.words.schema)
+    new = met.groupBy("word_key").agg(*[F.first(c).alias(c) for c in met.columns[1:]]).join(model.words, "word_key", "left_anti")
+    return replace(model, words=model.words.unionByName(new))
+
+
+def score_texts(docs: DataFrame, model: LanguageModel, counted: bool = False) -> DataFrame:
+    """``doc_id, n_tokens, n_known, base_score, score, lattice_score`` of every text.
 
     ``score`` is the base-10 logarithm of the text's probability under the
-    model; ``base_score`` that of plain word counts, each raised by 0.1.  The
-    texts must be among those given to :func:`train`.  NULL and empty texts
-    consist of the end token; repeated rows are scored each; other columns are
-    ignored.
+    model; ``base_score`` that of plain word counts, each raised by 0.1;
+    ``lattice_score`` that of spelling its words with the subword vocabulary
+    alone, over all segmentations.  ``counted`` says that all texts were among
+    those given to :func:`train`, which saves looking for new words.  NULL and
+    empty texts consist of the end token; repeated rows are scored each; other
+    columns are ignored.
     """
+    model = model if counted else _with_words_of(docs, model)
     chunks = in_chunks(docs, chunk_bytes=CHUNK_BYTES)
     asked = chunks.groupBy("chunk").applyInArrow(_chunk_words, "word_key long, chunk int")
     known = asked.join(_probabilities(model), "word_key")
     return chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
         _score_chunk(model.counts, model.tokens, model.distinct),
-        "doc_id long, n_tokens long, n_known long, base_score double, score double",
+        "doc_id long, n_tokens long, n_known long, base_score double, score double, lattice_score double",
     )
 
 
@@ -222,7 +244,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str, vocabulary: str
     """Score every document with a model of nine tenths of them; the others show how it does on new text."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     model = train(docs, ~in_fold(10, 0), vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return score_texts(docs, model).select(
+    return score_texts(docs, model, counted=True).select(
         "doc_id", in_fold(10, 0).alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score", "lattice_score",
     )

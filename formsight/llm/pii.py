@@ -49,7 +49,7 @@ _OPENING = "\"'<([{"
 # Groups of digits that make up one number, and what a token must end in to be the first of them.
 _GROUPS = re.compile(r"[0-9]+(?:(?: *[-/()]+ *| +|\.)[0-9]+(?![\w@]))*")
 _NOT_NUMBER = re.compile(r"[^0-9()./+-]")
-# Text looked at for the words before an identifier.
+# Text first looked at for the words before an identifier; more, if that does not hold them whole.
 _LOOK_BACK = 80
 
 
@@ -123,7 +123,9 @@ def _other_tokens(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tupl
 
 def _contexts(text: str, start: int) -> list[str]:
     """The last word before ``start``, the last two, and so on."""
-    words = _WORD.findall(text[max(0, start - _LOOK_BACK) : start].rstrip(_OPENING).lower())
+    step = _LOOK_BACK
+    while len(words := _WORD.findall(text[max(0, start - step) : start].rstrip(_OPENING).lower())) <= CONTEXT_WORDS and step < start:
+        step *= 4
     return [" ".join(words[-n:]) for n in range(1, min(len(words), CONTEXT_WORDS) + 1)]
 
 
