@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text bytes hashed at once; numpy needs some 60 bytes of memory for each.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _random = np.random.Generator(np.random.PCG64(20_240_607))
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
