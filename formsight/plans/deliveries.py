@@ -1,15 +1,16 @@
-"""What a later stats delivery changes: field by field, and in the ranking."""
+"""What a stats delivery is worth and what it changes: trusted rows, field by field, and in the ranking."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formsight.functions.values import FLAT_COLUMNS
+from formsight.functions.values import FLAT_COLUMNS, strict_int
 from formsight.operators.joins import DEFAULT_HOT_KEY_ROWS, join_unique
 from formsight.operators.ranking import running_total
 from formsight.plans.tables import CONFORMED_FORMS_SQL, CONFORMED_RELOAD_SQL, merge_delivery
-from formsight.sources.tables import read_forms
+from formsight.session import work_dir
+from formsight.sources.tables import conform_forms, read_forms, read_table, save_table
 
 FIELDS = [c for c in FLAT_COLUMNS if c not in ("name", "variation")]
 
@@ -96,3 +97,57 @@ SELECT name, b.score AS old_score, b.position AS old_position, l.score AS new_sc
 FROM (SELECT *, rank() OVER (ORDER BY score DESC) AS position FROM before) b
 FULL JOIN (SELECT *, rank() OVER (ORDER BY score DESC) AS position, cume_dist() OVER (ORDER BY score DESC) AS share FROM later) l USING (name)
 """
+
+
+def judge_forms(delivery: DataFrame, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """Each distinct delivered row with its ``status``, the first that applies.
+
+    ``no_name``: the name is NULL.  ``bad_total``: the total is neither NULL
+    nor an integer.  ``conflict``: another row of the same form, itself neither
+    of these, says something else once both are typed.  ``loaded``: all others.
+    """
+    delivered = delivery.toDF(*FLAT_COLUMNS)
+    bad_total = F.col("total").isNotNull() & strict_int("total").isNull()
+    # In an array, so that a NULL variation equals another one.
+    form = F.array("name", "variation")
+    typed = conform_forms(delivered.where(F.col("name").isNotNull() & ~bad_total)).distinct()
+    disputed = typed.groupBy(form.alias("form")).count().where("count > 1").select("form", F.lit(True).alias("disputed"))
+    judged = join_unique(delivered.distinct().withColumn("form", form), disputed, ["form"], "left", hot_key_rows,
+                         detect_on=delivered.select(form.alias("form")))
+    status = F.when(F.col("name").isNull(), "no_name").when(bad_total, "bad_total").when(F.col("disputed"), "conflict").otherwise("loaded")
+    return judged.select(*FLAT_COLUMNS, status.alias("status"))
+
+
+def load_trusted_forms(delivery: DataFrame, folder: str) -> DataFrame:
+    """Store a delivery as two tables below ``folder``: ``loaded`` and ``quarantine``; return every judged row.
+
+    ``loaded`` has one typed row per trusted form; ``quarantine`` has all other
+    rows as delivered, with their status.  ``judged``, beside them, has both as
+    delivered, so the rows are judged once.
+    """
+    judged = save_table(judge_forms(delivery), f"{folder}/judged")
+    trusted = F.col("status") == "loaded"
+    save_table(conform_forms(judged.where(trusted).drop("status")).distinct(), f"{folder}/loaded")
+    save_table(judged.where(~trusted), f"{folder}/quarantine")
+    return judged
+
+
+def load_forms_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the stats delivery with one trusted row per form, all other rows set aside with the reason."""
+    return load_trusted_forms(read_table(spark, tables_dir, "species_forms"), work_dir(spark, "trusted-forms"))
+
+
+LOAD_FORMS_WITH_QUARANTINE_SQL = """
+WITH delivered AS (
+  SELECT DISTINCT *, CASE WHEN regexp_full_match(trim(total), '[+-]?[0-9]+') THEN try_cast(trim(total) AS INTEGER) END AS read_total
+  FROM species_forms
+), disputed AS (
+  SELECT name, variation FROM (
+    SELECT DISTINCT * EXCLUDE (total) FROM delivered WHERE name IS NOT NULL AND (total IS NULL OR read_total IS NOT NULL))
+  GROUP BY ALL HAVING count(*) > 1
+)
+SELECT d.* EXCLUDE (read_total),
+       CASE WHEN d.name IS NULL THEN 'no_name' WHEN d.total IS NOT NULL AND read_total IS NULL THEN 'bad_total'
+            WHEN c.name IS NOT NULL THEN 'conflict' ELSE 'loaded' END AS status
+FROM delivered d LEFT JOIN disputed c ON c.name = d.name AND c.variation IS NOT DISTINCT FROM d.variation
+"""

@@ -9,6 +9,9 @@ attempt is too late.
 Results are stored by micro-batch and day.  A replayed micro-batch leaves its own
 earlier output out of the comparison and replaces it, so a restart neither
 loses nor repeats an attempt.
+
+A batch run over the attempts of some days finds what the stream missed there and
+adds it (:func:`backfill_login_results`), where the stream sees it as stored.
 """
 
 from __future__ import annotations
@@ -19,7 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from formsight.operators.joins import join_unique
-from formsight.session import ensure_checkpoint_dir
+from formsight.session import ensure_checkpoint_dir, work_dir
+from formsight.sources.tables import save_table
+
+# Results added by a backfill are stored as a batch before the stream's first.
+BACKFILL_BATCH = -1
 
 
 def credential_counts_by_target(accounts: DataFrame) -> DataFrame:
@@ -105,3 +112,28 @@ def read_hourly_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return _results(spark, out_path).groupBy(F.window("attempted_at", "1 hour").start.alias("window_start"), "target").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if("accepted").alias("accepted")
     )
+
+
+def backfill_login_results(attempts: DataFrame, accounts: DataFrame, out_path: str) -> DataFrame:
+    """Check ``attempts`` again as one batch, compare with the results at ``out_path``, and add those missing there.
+
+    Give all attempts of the days to check, whenever they arrived.  Returns one
+    row per UTC day of ``attempted_at`` and target: results ``stored`` before
+    and ``stored_accepted`` among them, the same ``recomputed``, those that were
+    ``missing``, and those ``differing`` in their match count, which happens
+    if the accounts have changed since.  Stored results are never altered, and
+    a second run adds nothing.  The stream must not be running meanwhile.
+    """
+    spark = attempts.sparkSession
+    again = check_new_attempts(attempts, stored_credentials(accounts), None)
+    before = _results(spark, out_path).select("attempt_id", F.col("match_count").alias("stored_count"))
+    # Stored, because the results they are compared with are about to grow.
+    compared = save_table(again.join(before, "attempt_id", "left"), work_dir(spark, "login-backfill"))
+    missing = F.col("stored_count").isNull()
+    compared.where(missing).drop("stored_count").write.mode("append").partitionBy("day").parquet(f"{out_path}/batch={BACKFILL_BATCH}")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("attempted_at") / 86_400).cast("int"))
+    return compared.groupBy(day.alias("day"), "target").agg(
+        F.count("stored_count").alias("stored"), F.count_if(F.col("stored_count") == 1).alias("stored_accepted"),
+        F.count(F.lit(1)).alias("recomputed"), F.count_if("accepted").alias("recomputed_accepted"),
+        F.count_if(missing).alias("missing"), F.count_if(F.col("stored_count") != F.col("match_count")).alias("differing"),
+    )

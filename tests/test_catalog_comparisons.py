@@ -21,6 +21,7 @@ CASES = [
     (stats.entity_counts_overview, stats.ENTITY_COUNTS_OVERVIEW_SQL),
     (deliveries.form_delivery_changes, deliveries.FORM_DELIVERY_CHANGES_SQL),
     (deliveries.ranking_moves, deliveries.RANKING_MOVES_SQL),
+    (deliveries.load_forms_with_quarantine, deliveries.LOAD_FORMS_WITH_QUARANTINE_SQL),
 ]
 
 
@@ -31,6 +32,23 @@ def test_matches_expected_sql(spark, request, folder, job, sql):
     assert_same(job(spark, tables_dir), tables_dir, sql)
 
 
+def test_each_trusted_form_is_loaded_once(spark, tmp_path):
+    def form(name, total, variation=None, hp=1):
+        return (name, variation, "Water", None, total, hp, *[1] * 5)
+
+    rows = [form("a", "512"), form("a", " 512"), form("a", "512.0"), form("a", "9", ""), form("b", "7"), form("b", None), form("b", "x"), form(None, "1")]
+    delivery = spark.createDataFrame([*rows, *rows[:5]], "name string, variation string, type1 string, type2 string, total string, hp int, attack int, "
+                                     "defense int, specialatk int, specialdef int, speed int")
+    status = {(r["name"], r["total"]): r["status"] for r in deliveries.load_trusted_forms(delivery, f"{tmp_path}/t").collect()}
+    assert status == {("a", "512"): "loaded", ("a", " 512"): "loaded", ("a", "512.0"): "bad_total", ("a", "9"): "loaded",
+                      ("b", "7"): "conflict", ("b", None): "conflict", ("b", "x"): "bad_total", (None, "1"): "no_name"}
+    loaded, aside = (spark.read.parquet(f"{tmp_path}/t/{t}") for t in ("loaded", "quarantine"))
+    assert sorted((r["name"], r["variation"] or "-", r["total"]) for r in loaded.collect()) == [("a", "-", 9), ("a", "-", 512)]
+    assert aside.count() == 5 and aside.where("status = 'loaded'").count() == 0
+    split = deliveries.judge_forms(delivery, hot_key_rows=2).collect()
+    assert {(r["name"], r["total"]): r["status"] for r in split} == status
+
+
 @pytest.mark.parametrize("block_rows", [7, 50, 10_000])
 def test_unbeaten_vectors_in_blocks(spark, block_rows):
     rows = np.random.default_rng(1).integers(0, 12, (300, 3))

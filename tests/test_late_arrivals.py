@@ -14,7 +14,7 @@ from formsight.session import ensure_checkpoint_dir
 from formsight.sources.csv_files import export_csv, read_csv_in_order
 from formsight.sources.jdbc import read_jdbc
 from formsight.streaming.form_files import read_ingested, start_form_ingest
-from formsight.streaming.logins import read_hourly_counts, read_login_results, start_login_match
+from formsight.streaming.logins import backfill_login_results, read_hourly_counts, read_login_results, start_login_match
 from formsight.streaming.requests import published_accounts
 from tests.oracle import assert_same
 
@@ -37,6 +37,24 @@ def test_every_attempt_counts_once_however_late(spark, tmp_path):
     assert [tuple(r)[1:] for r in read_hourly_counts(spark, f"{tmp_path}/out").collect()] == [("user", 3, 2)]
 
 
+def test_backfilled_results_count_once(spark, tmp_path):
+    # Accounts and attempts are made up for the test.
+    accounts = spark.createDataFrame([("user", "ann", "pw")], "target string, username string, password string")
+    made = [(i, START, START + timedelta(days=d), "user", "ann", "pw") for i, d in ((1, 0), (2, 3), (3, 3))]
+    log = spark.createDataFrame([*made, made[1]], ATTEMPT)
+
+    def stream(wave, rows):
+        spark.createDataFrame(rows, ATTEMPT).coalesce(1).write.parquet(f"{tmp_path}/in/wave={wave}")
+        start_login_match(spark, f"{tmp_path}/in/*", log.schema, accounts, f"{tmp_path}/out", f"{tmp_path}/progress").awaitTermination()
+
+    stream(0, made[:1])
+    runs = [backfill_login_results(log, accounts, f"{tmp_path}/out").first() for _ in range(2)]
+    assert [tuple(r) for r in runs] == [(START.date(), "user", 1, 1, 3, 3, 2, 0), (START.date(), "user", 3, 3, 3, 3, 0, 0)]
+    # The late attempts reach the stream after all.
+    stream(1, made[1:])
+    assert sorted(r["attempt_id"] for r in read_login_results(spark, f"{tmp_path}/out").collect()) == [1, 2, 3]
+
+
 def test_an_older_request_does_not_undo_a_newer_one(spark):
     accounts = spark.createDataFrame([("user", "ann", "first")], "target string, username string, password string")
     made = [(i, START, START, "user", "set_password", "ann", "first", None, new, new) for i, new in ((9, "newer"), (5, "older"), (9, "newer"))]
