@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from formsight.llm.text import _BASE, _BYTE, _INVERSE, powers, text_bytes
+from formsight.llm.text import _BASE, _BYTE, _INVERSE, HashIndex, powers, text_bytes
 
 _MARK = "▁"
 # Leading hash bits by which most spans that are no piece are told at once.
@@ -82,6 +82,10 @@ class Lattice:
         shown[self.keys >> _SHOWN] = True
         return shown
 
+    @cached_property
+    def _index(self) -> HashIndex:
+        return HashIndex(self.keys, spare_bits=4)
+
     def _edges(self, words: _Spelled) -> _Edges:
         """Every span of the words that is a piece."""
         n = len(words.cells)
@@ -95,8 +99,9 @@ class Lattice:
         for width in range(1, min(self.longest, int(words.sizes.max())) + 1):
             spans = (sums[width:] - sums[:-width]) * back[: n - width + 1]
             may = np.flatnonzero(self._shown[spans >> _SHOWN] & (left[: n - width + 1] >= width))
-            pieces = np.minimum(np.searchsorted(self.keys, spans[may]), len(self.keys) - 1)
-            hit = self.keys[pieces] == spans[may]
+            shown = spans[may]
+            pieces = np.minimum(self._index.find(shown), len(self.keys) - 1)
+            hit = self.keys[pieces] == shown
             start = may[hit]
             found.append((start + owner[start], start + owner[start] + width, place[start], place[start] + width, pieces[hit]))
         return _Edges(*map(np.concatenate, zip(*found, strict=True)))

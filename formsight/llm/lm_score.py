@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formsight.llm.lattice import Lattice
-from formsight.llm.text import gathered, in_chunks, in_fold, slices, words_of
+from formsight.llm.text import HashIndex, gathered, in_chunks, in_fold, slices, words_of
 from formsight.session import work_dir
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -61,8 +61,8 @@ class LanguageModel:
 
 
 def _distinct(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, where each first stands, and its summed counts."""
-    order = np.argsort(keys, kind="stable")
+    """Distinct keys, where each stands once, and its summed counts."""
+    order = np.argsort(keys)
     edges = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0])) if len(keys) else order
     sums = np.add.reduceat(counts[order], edges) if len(keys) else counts
     return keys[order][edges], order[edges], sums
@@ -175,8 +175,14 @@ def _probabilities(model: LanguageModel) -> DataFrame:
     return model.words.mapInArrow(score, f"word_key long, count long, spelled float, {columns}")
 
 
+def _once(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys in ascending order; sorting is several times as fast here as the hashing of ``numpy.unique``."""
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
+
+
 def _chunk_words(docs: pa.Table) -> pa.Table:
-    keys = np.unique(np.concatenate([np.unique(words_of(p.column("text"), fold=True).hashes) for p in slices(docs)]))
+    keys = _once(np.concatenate([_once(words_of(p.column("text"), fold=True).hashes) for p in slices(docs)]))
     return pa.table({"word_key": keys.view(np.int64), "chunk": np.full(len(keys), docs.column("chunk")[0].as_py(), np.int32)})
 
 
@@ -192,10 +198,11 @@ def _score_chunk(counts: list[_Counts], tokens: int, distinct: int):
         keys, seen = keys[order], known.column("count").to_numpy()[order]
         each = [seen > 0, np.log10(seen + 0.1) - base_total]
         each += [known.column(c).to_numpy()[order].astype(np.float64) for c in ("spelled", *(f"p{k}" for k in range(len(counts))))]
+        index = HashIndex(keys)
         out = [np.zeros((0, len(each) + 1))]
         for part in slices(docs):
             words = words_of(part.column("text"), fold=True)
-            at = np.searchsorted(keys, words.hashes)
+            at = index.find(words.hashes)
             sums = [np.bincount(words.owner, x[at], minlength=part.num_rows) if len(at) else np.zeros(part.num_rows) for x in each]
             out.append(np.stack([words.counts, *sums], axis=1))
         sums = np.concatenate(out)

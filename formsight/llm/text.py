@@ -49,6 +49,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class HashIndex:
+    """Finds hashes among ascending ones by their leading bits, which so few share that a step or two settles it."""
+
+    def __init__(self, keys: np.ndarray, spare_bits: int = 1):
+        bits = len(keys).bit_length() + spare_bits
+        self._shift = np.uint64(64 - bits)
+        self._first = np.zeros((1 << bits) + 1, np.int32)
+        np.cumsum(np.bincount((keys >> self._shift).astype(np.int64), minlength=1 << bits), out=self._first[1:])
+        self._keys = np.append(keys, np.uint64(2**64 - 1))
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """Where the first hash that is not smaller stands, as ``numpy.searchsorted`` says."""
+        at = self._first[wanted >> self._shift]
+        late = np.flatnonzero(self._keys[at] < wanted)
+        while len(late):
+            at[late] += 1
+            late = late[self._keys[at[late]] < wanted[late]]
+        return at
+
+
 @dataclass
 class Words:
     """The words of some documents: byte range and hash of each, in order."""

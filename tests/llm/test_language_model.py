@@ -14,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 
 from formsight.llm import lm_score
 from formsight.llm.lattice import Lattice, _hash
+from formsight.llm.text import HashIndex
 from tests.llm.conftest import story, words
 
 
@@ -71,3 +72,12 @@ def test_new_texts_are_scored_like_known_ones(spark, docs, rows, vocabularies):
     pieces = {p: 0.75 * w / total for p, w in weights.items()}
     chances = [sum(math.prod(pieces[p] for p in way) for way in segmentations(b" " + w.encode(), pieces)) / 4 for w in words(rows[13][1])]
     assert got[13]["lattice_score"] == pytest.approx(sum(map(math.log10, chances)), rel=1e-5) and got[6]["lattice_score"] == 0
+
+
+def test_hashes_are_found_like_by_binary_search():
+    random = np.random.default_rng(3)
+    crowded = np.arange(50, dtype=np.uint64)  # all with the same leading bits
+    for keys in (np.zeros(0, np.uint64), random.integers(0, 2**64, 5000, np.uint64), crowded, np.append(crowded, np.uint64(2**64 - 1))):
+        keys = np.unique(keys)
+        wanted = np.concatenate([keys, random.integers(0, 2**64, 500, np.uint64), crowded, np.array([0, 2**64 - 1], np.uint64)])
+        assert (HashIndex(keys).find(wanted) == np.searchsorted(keys, wanted)).all()
