@@ -9,8 +9,8 @@ password change absorbs it or a delete ends it.
 * :func:`credential_changes` turns requests into changes of the number of rows
   per credential pair.  Each step of the way doubles its reach, so a chain of
   n requests takes about log2(n) rounds.
-* :func:`counts_at` adds these changes up to given times.  Sums are taken per
-  hour first, so a pair that gets most of the log is spread over many tasks.
+* :func:`counts_at` adds these changes up to given times.  Sums of a pair that gets
+  much of the log are taken per hour first, which spreads it over many tasks.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from formsight.operators.accounts import with_status
 from formsight.operators.chains import DEFAULT_BUCKET_WIDTH, next_after
-from formsight.operators.joins import DEFAULT_HOT_KEY_ROWS, join_unique
+from formsight.operators.joins import DEFAULT_HOT_KEY_ROWS, DEFAULT_MAX_HOT_KEYS, hot_keys, join_unique
 from formsight.operators.ranking import running_total
 from formsight.session import ensure_checkpoint_dir
 
@@ -151,19 +151,29 @@ def daily_size_changes(accounts: DataFrame, requests: DataFrame, hot_key_rows: i
 
 
 def counts_at(tries: DataFrame, changes: DataFrame, on: Sequence[str] = CREDENTIALS, alias: str = "match_count",
-              hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
-    """``tries`` with the sum of each ``change`` of the same ``on`` up to and including its ``at``.
+              hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS, detect_on: DataFrame | None = None) -> DataFrame:
+    """``tries``, each different row once, with the sum of each ``change`` of the same ``on`` up to and including its ``at``.
 
-    Tries with a NULL in ``on`` count 0.
+    Tries with a NULL in ``on`` count 0.  ``detect_on`` is a cheaper table to
+    find busy keys on instead of ``tries``; ``hot_key_rows`` of ``None`` skips that.
     """
-    keys, others = [*on, "hour"], [c for c in tries.columns if c not in (*on, "at")]
     whole = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in on])
     asked = tries.where(whole).withColumns({"change": F.lit(0).cast("long"), "asked": F.lit(True)})
-    rows = asked.unionByName(changes.withColumn("asked", F.lit(False)), allowMissingColumns=True).withColumn("hour", F.date_trunc("hour", "at"))
+    rows = asked.unionByName(changes.withColumn("asked", F.lit(False)), allowMissingColumns=True)
+    keys, busy = list(on), []
+    if hot_key_rows is not None:
+        busy = hot_keys(tries if detect_on is None else detect_on, on, hot_key_rows, DEFAULT_MAX_HOT_KEYS).collect()
+    if busy:
+        # Only busy keys are cut into hours; the rows of any other key stay together.
+        marked = tries.sparkSession.createDataFrame(busy, tries.select(*on).schema).withColumn("busy", F.lit(True))
+        rows = rows.join(F.broadcast(marked), keys, "left").withColumn("hour", F.when(F.col("busy"), F.date_trunc("hour", "at"))).drop("busy")
+        keys.append("hour")
     # A range takes in all rows of the same time.
     so_far = F.sum("change").over(Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    in_hour = rows.withColumn("so_far", so_far).where("asked").select(*others, *keys, "at", "so_far")
-    earlier = Window.partitionBy(*on).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    before = rows.groupBy(*keys).agg(F.sum("change").alias("change")).select(*keys, F.sum("change").over(earlier).alias("before"))
-    counted = join_unique(in_hour, before, keys, "left", hot_key_rows).withColumn(alias, F.col("so_far") + F.coalesce("before", F.lit(0)))
-    return counted.select(*tries.columns, alias).unionByName(tries.where(~whole).withColumn(alias, F.lit(0).cast("long")))
+    # All rows of a key are in one task by now, so equal ones are found without moving them again.
+    counted = rows.withColumn(alias, so_far).where("asked").select(*tries.columns, *keys[len(on):], alias).distinct()
+    if busy:
+        earlier = Window.partitionBy(*on).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+        before = rows.where("hour is not null").groupBy(*keys).agg(F.sum("change").alias("change")).select(*keys, F.sum("change").over(earlier).alias("before"))
+        counted = counted.join(before, keys, "left").withColumn(alias, F.col(alias) + F.coalesce("before", F.lit(0)))
+    return counted.select(*tries.columns, alias).unionByName(tries.where(~whole).distinct().withColumn(alias, F.lit(0).cast("long")))

@@ -8,6 +8,7 @@ from random import Random
 
 import pytest
 
+from formsight.operators.history import counts_at
 from formsight.plans import logins
 from formsight.plans.accounts import account_growth_of
 from formsight.sources.tables import read_table
@@ -59,6 +60,21 @@ def test_delivered_tables(spark, request, folder):
     assert check(*tables) > 100
 
 
+def test_busy_names_over_many_hours(spark, small_dir):
+    tables = (read_table(spark, small_dir, "login_attempts"), logins.accounts_by_target(spark, small_dir), read_table(spark, small_dir, "account_requests"))
+    assert check(*tables, hot_key_rows=30) > 100
+
+
+def test_rows_to_count_move_once(spark, capsys):
+    tries = spark.createDataFrame([(1, START, "a"), (1, START, "a"), (2, START, None)], "id long, at timestamp, name string")
+    changes = spark.createDataFrame([("a", START, 1), ("a", START, 1)], "name string, at timestamp, change long")
+    counted = counts_at(tries, changes, ["name"], "n", hot_key_rows=None)
+    counted.explain()
+    # One for the tries and changes, one to find equal tries without a name.
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert sorted((r["id"], r["n"]) for r in counted.collect()) == [(1, 2), (2, 0)]
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_few_names_with_long_chains(spark, seed):
     # Made-up accounts: few names and passwords, so that names merge, chain and come back, often at the same second.
