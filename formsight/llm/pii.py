@@ -195,7 +195,8 @@ def find_personal_data(docs: DataFrame, least: int = MIN_INSTANCES, share: float
     docs.select("doc_id", "text").mapInArrow(_mentions, _SCHEMA).write.parquet(folder)
     stored = spark.read.parquet(folder)
     mentions = stored.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*")
-    graph = mentions.select("kind", "value", F.explode("patterns").alias("pattern")).groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
+    # Stored, because every round of bootstrapping reads it.
+    graph = mentions.select("kind", "value", F.explode("patterns").alias("pattern")).groupBy("pattern", "value").agg(F.max("kind").alias("kind")).checkpoint()
     trusted, learnt = _bootstrap(graph, least, share)
     others = mentions.where("kind is null").drop("kind")
     specific = others.where(_specific(F.col("value"))).join(learnt.withColumnRenamed("learnt", "kind"), "value")
