login_attempts_stream_match: check credentials before dropping repeated attempts

Symptom: Each micro-batch dropped repeats and known attempts twice, once only to look for hot keys, and shuffled names and passwords at every step.
Evidence: On 2.6 million attempts it shuffled 674 MB and took 730 CPU seconds a GB of input, with 22 exchanges in its plans; rows read 28.7 million.
Fix: Attempts meet the stored credentials first, as delivered; repeats and known attempts are then dropped from rows without names and passwords.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1234 -> 934 s, shuffle 5.78 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 5.99 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 453 -> 377 MB; at 6 GB of input CPU 6715 -> 4006 s, shuffle 52.55 -> 29.43 GB, spill 0.00 -> 0.00 GB, read 43.07 -> 42.27 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 1228 -> 983 s, shuffle 5.59 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 5.72 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 419 -> 377 MB.

@@ -52,15 +52,19 @@ def check_new_attempts(batch: DataFrame, stored: DataFrame, earlier: DataFrame |
     """One row per attempt of ``batch`` that is not in ``earlier``, with ``match_count`` and ``accepted``.
 
     ``stored`` holds one row per (target, username, password) with its
-    ``match_count`` (see :func:`stored_credentials`).
+    ``match_count`` (see :func:`stored_credentials`).  Credentials are checked
+    first: repeated and known attempts are then found among rows without names
+    and passwords, and hot keys are looked up in ``batch`` as it was delivered.
     """
-    once = batch.withColumn("day", F.to_date("received_at")).dropDuplicates(["attempt_id"])
-    if earlier is not None:
-        once = once.join(earlier.select("attempt_id", "day"), ["attempt_id", "day"], "left_anti")
     match = F.coalesce(F.col("match_count"), F.lit(0)).cast("bigint")
-    return join_unique(once, stored, ["target", "username", "password"], "left").select(
-        "attempt_id", "attempted_at", "target", match.alias("match_count"), (match == 1).alias("accepted"), "day"
+    checked = join_unique(batch, stored, ["target", "username", "password"], "left").select(
+        "attempt_id", "attempted_at", "target", match.alias("match_count"), (match == 1).alias("accepted"),
+        F.to_date("received_at").alias("day"),
     )
+    once = checked.dropDuplicates(["attempt_id"])
+    if earlier is None:
+        return once
+    return once.join(earlier.select("attempt_id", "day"), ["attempt_id", "day"], "left_anti").select(*once.columns)
 
 
 def start_login_match(

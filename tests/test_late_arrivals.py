@@ -14,7 +14,14 @@ from formsight.session import ensure_checkpoint_dir
 from formsight.sources.csv_files import export_csv, read_csv_in_order
 from formsight.sources.jdbc import read_jdbc
 from formsight.streaming.form_files import read_ingested, start_form_ingest
-from formsight.streaming.logins import backfill_login_results, read_hourly_counts, read_login_results, start_login_match
+from formsight.streaming.logins import (
+    backfill_login_results,
+    check_new_attempts,
+    read_hourly_counts,
+    read_login_results,
+    start_login_match,
+    stored_credentials,
+)
 from formsight.streaming.requests import published_accounts
 from tests.oracle import assert_same
 
@@ -37,6 +44,19 @@ def test_every_attempt_counts_once_however_late(spark, tmp_path):
     assert [tuple(r)[1:] for r in read_hourly_counts(spark, f"{tmp_path}/out").collect()] == [("user", 3, 2)]
 
 
+def test_repeats_are_dropped_without_names_and_passwords(spark):
+    # Accounts and attempts are made up for the test.
+    accounts = spark.createDataFrame([("user", "ann", "pw"), ("user", "bob", "x"), ("user", "bob", "x")], "target string, username string, password string")
+    typed = {1: ("ann", "pw"), 2: ("bob", "x"), 3: (None, "pw"), 4: ("ann", None), 5: ("", ""), 6: ("ann", "pw")}
+    batch = spark.createDataFrame([(i, START, START, "user", *typed[i]) for i in (1, 1, 2, 3, 3, 4, 5, 6)], ATTEMPT)
+    stored, known = stored_credentials(accounts), spark.createDataFrame([(6, START.date())], "attempt_id long, day date")
+    checked = check_new_attempts(batch, stored, known)
+    assert "first(password" not in checked._jdf.queryExecution().optimizedPlan().toString()
+    got = sorted((r["attempt_id"], r["match_count"], r["accepted"]) for r in checked.collect())
+    assert got == [(1, 1, True), (2, 2, False), (3, 0, False), (4, 0, False), (5, 0, False)]
+    assert check_new_attempts(batch.limit(0), stored, known).count() == 0
+
+
 def test_backfilled_results_count_once(spark, tmp_path):
     # Accounts and attempts are made up for the test.
     accounts = spark.createDataFrame([("user", "ann", "pw")], "target string, username string, password string")
