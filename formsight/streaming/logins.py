login_counts_hourly_stream: store each day's login results in few files

Symptom: Every task stored a small file for every day of arrival, and the hourly counts had to open all of them; their number grew with the shuffle partitions.
Evidence: On 2.6 million attempts, 453 tasks read the stored results, for 534 CPU seconds and 734 task seconds a GB of input. With 211 shuffle partitions, 260,000 attempts took 133 CPU seconds.
Fix: Results are gathered by day before they are stored, by the stream and by a backfill; a day too large for one task is split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1282 -> 948 s, shuffle 5.79 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 6.12 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 453 -> 377 MB; at 6 GB of input CPU 6616 -> 4029 s, shuffle 52.59 -> 29.43 GB, spill 0.00 -> 0.00 GB, read 43.28 -> 42.89 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 1165 -> 942 s, shuffle 5.60 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 5.85 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 419 -> 377 MB.

@@ -92,7 +92,7 @@ def start_login_match(
             days = [r["day"] for r in batch.select(F.to_date("received_at").alias("day")).distinct().collect()]
             earlier = _results(session, out_path).where((F.col("batch") < batch_id) & F.col("day").isin(days))
         checked = check_new_attempts(batch, stored, earlier)
-        checked.write.mode("overwrite").partitionBy("day").parquet(f"{out_path}/batch={batch_id}")
+        _by_day(checked).write.mode("overwrite").partitionBy("day").parquet(f"{out_path}/batch={batch_id}")
 
     return (
         reader.load(source).writeStream.foreachBatch(store)
@@ -100,6 +100,15 @@ def start_login_match(
     )
 
 
+def _by_day(results: DataFrame) -> DataFrame:
+    """Results gathered by day before they are stored.
+
+    Otherwise every task writes a small file for every day.  A day too large
+    for one task is split among several.
+    """
+    return results.hint("rebalance", "day")
+
+
 def _results(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.schema(
         "attempt_id long, attempted_at timestamp, target string, match_count long, accepted boolean, batch long, day date"
@@ -134,7 +143,8 @@ def backfill_login_results(attempts: DataFrame, accounts: DataFrame, out_path: s
     # Stored, because the results they are compared with are about to grow.
     compared = save_table(again.join(before, "attempt_id", "left"), work_dir(spark, "login-backfill"))
     missing = F.col("stored_count").isNull()
-    compared.where(missing).drop("stored_count").write.mode("append").partitionBy("day").parquet(f"{out_path}/batch={BACKFILL_BATCH}")
+    added = _by_day(compared.where(missing).drop("stored_count"))
+    added.write.mode("append").partitionBy("day").parquet(f"{out_path}/batch={BACKFILL_BATCH}")
     day = F.date_from_unix_date(F.floor(F.unix_seconds("attempted_at") / 86_400).cast("int"))
     return compared.groupBy(day.alias("day"), "target").agg(
         F.count("stored_count").alias("stored"), F.count_if(F.col("stored_count") == 1).alias("stored_accepted"),

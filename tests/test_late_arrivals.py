@@ -57,6 +57,25 @@ def test_repeats_are_dropped_without_names_and_passwords(spark):
     assert check_new_attempts(batch.limit(0), stored, known).count() == 0
 
 
+def test_each_day_is_stored_in_few_files(spark, tmp_path):
+    # Attempts are made up for the test.
+    accounts = spark.createDataFrame([], "target string, username string, password string")
+    made = spark.range(4000).select(
+        F.col("id").alias("attempt_id"), F.lit(START).alias("attempted_at"),
+        F.timestamp_seconds(F.unix_seconds(F.lit(START)) + F.col("id") % 10 * 86_400).alias("received_at"),
+        F.lit("user").alias("target"), F.lit(None).cast("string").alias("username"), F.lit("pw").alias("password"))
+    made.where("id % 2 = 0").write.parquet(f"{tmp_path}/in/wave=0")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        start_login_match(spark, f"{tmp_path}/in/*", made.schema, accounts, f"{tmp_path}/out", f"{tmp_path}/progress").awaitTermination()
+        backfill_login_results(made, accounts, f"{tmp_path}/out")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = [f"batch={b}/day={(START + timedelta(days=d)).date()}" for b, d in [(0, d) for d in range(0, 10, 2)] + [(-1, d) for d in range(1, 10, 2)]]
+    assert sorted(str(p.parent.relative_to(tmp_path / "out")) for p in tmp_path.glob("out/*/*/*.parquet")) == sorted(stored)
+    assert read_login_results(spark, f"{tmp_path}/out").select("attempt_id").distinct().count() == 4000
+
+
 def test_backfilled_results_count_once(spark, tmp_path):
     # Accounts and attempts are made up for the test.
     accounts = spark.createDataFrame([("user", "ann", "pw")], "target string, username string, password string")
