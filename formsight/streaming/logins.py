login_results_backfill: count stored credentials once for stream and backfill

Symptom: The stream and the backfill each read, counted and stored the same account tables.
Evidence: On 2.6 million attempts and 660,000 accounts, 27.34 million rows were read and 667 MB shuffled, for 688 CPU seconds a GB of input.
Fix: Both take credential counts made before, and the job makes them once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1673 -> 1170 s, shuffle 10.11 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 5.40 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 541 -> 508 MB; at 6 GB of input CPU 9747 -> 5158 s, shuffle 74.97 -> 39.93 GB, spill 0.00 -> 0.00 GB, read 45.66 -> 42.97 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 478 MB; with hot keys, at 1 GB of input CPU 1774 -> 1110 s, shuffle 9.77 -> 6.50 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 5.15 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 478 -> 474 MB.

@@ -42,8 +42,11 @@ def stored_credentials(accounts: DataFrame) -> DataFrame:
     """Credential counts computed once and checkpointed, so micro-batches join stored rows.
 
     Without this, every micro-batch would re-read and re-aggregate the
-    account tables.
+    account tables.  Counts made here before are returned as they are, so a
+    stream and a backfill over the same accounts can share them.
     """
+    if "match_count" in accounts.columns:
+        return accounts
     ensure_checkpoint_dir(accounts.sparkSession)
     return credential_counts_by_target(accounts).checkpoint()
 
@@ -78,6 +81,7 @@ def start_login_match(
 ) -> StreamingQuery:
     """Check arriving attempts against ``accounts`` (columns target, username, password).
 
+    ``accounts`` may also be their counts from :func:`stored_credentials`.
     :func:`read_login_results` and :func:`read_hourly_counts` read what is
     stored at ``out_path``.
     """
@@ -136,6 +140,7 @@ def backfill_login_results(attempts: DataFrame, accounts: DataFrame, out_path: s
     ``missing``, and those ``differing`` in their match count, which happens
     if the accounts have changed since.  Stored results are never altered, and
     a second run adds nothing.  The stream must not be running meanwhile.
+    ``accounts`` are given as to :func:`start_login_match`.
     """
     spark = attempts.sparkSession
     again = check_new_attempts(attempts, stored_credentials(accounts), None)

@@ -76,6 +76,18 @@ def test_each_day_is_stored_in_few_files(spark, tmp_path):
     assert read_login_results(spark, f"{tmp_path}/out").select("attempt_id").distinct().count() == 4000
 
 
+def test_stream_and_backfill_share_credential_counts(spark, tmp_path):
+    # Accounts and attempts are made up for the test.
+    accounts = spark.createDataFrame([("user", "ann", "pw"), ("user", "bob", "x"), ("user", "bob", "x"), ("user", None, "x")], "target string, username string, password string")
+    log = spark.createDataFrame([(i, START, START, "user", name, "x") for i, name in enumerate(("bob", "bob", None))], ATTEMPT)
+    log.where("attempt_id = 0").write.parquet(f"{tmp_path}/in/wave=0")
+    stored = stored_credentials(accounts)
+    start_login_match(spark, f"{tmp_path}/in/*", log.schema, stored, f"{tmp_path}/out", f"{tmp_path}/progress").awaitTermination()
+    assert tuple(backfill_login_results(log, stored, f"{tmp_path}/out").first()) == (START.date(), "user", 1, 0, 3, 0, 2, 0)
+    got = sorted(map(tuple, read_login_results(spark, f"{tmp_path}/out").collect()))
+    assert got == [(0, "user", 2, False), (1, "user", 2, False), (2, "user", 0, False)]
+
+
 def test_backfilled_results_count_once(spark, tmp_path):
     # Accounts and attempts are made up for the test.
     accounts = spark.createDataFrame([("user", "ann", "pw")], "target string, username string, password string")
